@@ -1,0 +1,26 @@
+"""Join helpers that keep broadcast decisions behind a size check."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from fundlytics.config import BROADCAST_MAX_ROWS, BROADCAST_MAX_ROWS_CONF
+
+
+def broadcast_limit(df: DataFrame) -> int:
+    value = df.sparkSession.conf.get(BROADCAST_MAX_ROWS_CONF, None)
+    return int(value) if value else BROADCAST_MAX_ROWS
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
+    """Mark ``df`` for broadcast only when it holds at most ``max_rows`` rows.
+
+    Used for dimension-sized sides (the fund master, per-index calendars,
+    per-fund summaries).  The count runs once on the small side; a larger side
+    is returned unmarked, so the planner falls back to a shuffle join and
+    adaptive execution may still convert it at run time.
+    """
+    limit = broadcast_limit(df) if max_rows is None else max_rows
+    n = df.limit(limit + 1).count()
+    return F.broadcast(df) if n <= limit else df
