@@ -154,12 +154,16 @@ def clean_nav_history(raw: DataFrame, master: DataFrame) -> DataFrame:
     The order matters: a bad first copy of a day removes that day, which the
     fill then carries over from the previous good day.
     """
+    filled = fill_business_days(surviving_nav_rows(raw, master), "amfi_code", "date", "nav")
+    return daily_returns(filled, "amfi_code", "date", "nav")
+
+
+def surviving_nav_rows(raw: DataFrame, master: DataFrame) -> DataFrame:
+    """Raw NAV rows that survive cleaning: known fund, dated, first copy, positive NAV."""
     known = filter_known_keys(raw.where(F.col("date").isNotNull()), master)
     typed = known.select("amfi_code", "date", nav_to_null_col("nav"), "line_no")
     first = dedup_keep_first(typed, ["amfi_code", "date"], "line_no")
-    good = first.where(F.col("nav") > 0).select("amfi_code", "date", "nav")
-    filled = fill_business_days(good, "amfi_code", "date", "nav")
-    return daily_returns(filled, "amfi_code", "date", "nav")
+    return first.where(F.col("nav") > 0).select("amfi_code", "date", "nav")
 
 
 def nav_to_null_col(name: str) -> Column:
