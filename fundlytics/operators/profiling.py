@@ -331,35 +331,32 @@ def benchmark_pivot(bench: DataFrame, indices: Sequence[str] = PIVOT_INDICES) ->
 def correlation_matrix(df: DataFrame, columns: Sequence[str] = CORRELATION_COLUMNS) -> DataFrame:
     """Pearson correlation of every ordered column pair over pairwise-complete rows.
 
-    One aggregation computes the co-moment sums of every unordered pair; NULL
-    when fewer than two rows or a side has zero variance.
+    Each row is unpivoted into one (pair, x, y) row per unordered column pair,
+    and one grouped aggregation computes the co-moment sums of every pair.
+    NULL when fewer than two rows or a side has zero variance.
     """
     cols = list(columns)
     vals = df.select(*[nan_to_null(F.col(c).cast("double")).alias(c) for c in cols])
-    aggs = []
-    pairs = []
-    for i, a in enumerate(cols):
-        for b in cols[i:]:
-            key = f"{i}_{cols.index(b)}"
-            pairs.append((a, b, key))
-            aggs += [
-                F.regr_sxy(a, b).alias(f"sxy_{key}"),
-                F.regr_sxx(a, b).alias(f"sxx_{key}"),
-                F.regr_syy(a, b).alias(f"syy_{key}"),
-                F.regr_count(a, b).alias(f"n_{key}"),
-            ]
-    moments = vals.agg(*aggs)
-    entries = []
-    for a, b, key in pairs:
-        r = F.when(
-            F.col(f"n_{key}") >= 2,
-            safe_div(F.col(f"sxy_{key}"), F.sqrt(F.col(f"sxx_{key}") * F.col(f"syy_{key}"))),
-        )
-        r = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))
-        entries.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), r.alias("corr")))
-        if a != b:
-            entries.append(F.struct(F.lit(b).alias("col_a"), F.lit(a).alias("col_b"), r.alias("corr")))
-    return moments.select(F.explode(F.array(*entries)).alias("e")).select("e.col_a", "e.col_b", "e.corr")
+    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
+    entries = [
+        F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), F.col(a).alias("y"), F.col(b).alias("x"))
+        for a, b in pairs
+    ]
+    long = vals.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
+    moments = long.groupBy("col_a", "col_b").agg(
+        F.regr_sxy("y", "x").alias("sxy"),
+        F.regr_sxx("y", "x").alias("sxx"),
+        F.regr_syy("y", "x").alias("syy"),
+        F.regr_count("y", "x").alias("n"),
+    )
+    r = F.when(F.col("n") >= 2, safe_div(F.col("sxy"), F.sqrt(F.col("sxx") * F.col("syy"))))
+    # least/greatest skip NULLs, so clamp only defined values
+    r = F.when(r.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
+    upper = moments.select("col_a", "col_b", r.alias("corr"))
+    lower = upper.where(F.col("col_a") != F.col("col_b")).select(
+        F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), "corr"
+    )
+    return upper.unionByName(lower)
 
 
 def eda_summary(master: DataFrame, perf: DataFrame) -> DataFrame:

@@ -135,4 +135,5 @@ def clean_schema(name: str) -> StructType:
 
 
 def column_names(ddl: str) -> list[str]:
-    return [f.name for f in StructType.fromDDL(ddl).fields]
+    """Column names of a flat ``name TYPE, ...`` schema string (no Spark needed)."""
+    return [part.split()[0] for part in ddl.split(",") if part.strip()]
