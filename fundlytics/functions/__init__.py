@@ -11,9 +11,15 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Java regex: leading or trailing Unicode white space (tabs and no-break
-# spaces included).
-_EDGE_WHITE_SPACE = r"(?U)^\s+|\s+$"
+# The Unicode White_Space characters: tab to carriage return, space, next
+# line, no-break space, ogham space mark, en quad to hair space (U+2000 to
+# U+200A), line and paragraph separators, narrow no-break space, medium
+# mathematical space and ideographic space.
+WHITE_SPACE = (
+    "\t\n\x0b\x0c\r\x20\x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 # A finite decimal number: optional sign, digits, optional fraction, optional
 # exponent.
 _DECIMAL_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
@@ -26,7 +32,7 @@ def col_of(c: Column | str) -> Column:
 
 def strip_ws(c: Column | str) -> Column:
     """Remove leading and trailing Unicode white space; keep inner text and case."""
-    return F.regexp_replace(col_of(c), _EDGE_WHITE_SPACE, "")
+    return F.btrim(col_of(c), F.lit(WHITE_SPACE))
 
 
 def normalize_transaction_type(c: Column | str) -> Column:

@@ -13,14 +13,23 @@ def broadcast_limit(df: DataFrame) -> int:
     return int(value) if value else BROADCAST_MAX_ROWS
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
+def bounded_broadcast(df: DataFrame, max_rows: int | None = None, source: DataFrame | None = None) -> DataFrame:
     """Mark ``df`` for broadcast only when it holds at most ``max_rows`` rows.
 
-    Used for dimension-sized sides (the fund master, per-index calendars,
-    per-fund summaries).  The count runs once on the small side; a larger side
-    is returned unmarked, so the planner falls back to a shuffle join and
-    adaptive execution may still convert it at run time.
+    Used for dimension-sized sides (the fund master, per-index calendars).
+    The count runs once on the small side; a larger side is returned
+    unmarked, so the planner falls back to a shuffle join and adaptive
+    execution may still convert it at run time.  When ``df`` is a projection
+    of ``source`` (no more rows than it), the verdict is remembered on
+    ``source`` so later joins against the same table skip the count.
     """
-    limit = broadcast_limit(df) if max_rows is None else max_rows
-    n = df.limit(limit + 1).count()
-    return F.broadcast(df) if n <= limit else df
+    holder = source if source is not None else df
+    verdict = getattr(holder, _VERDICT, None)
+    if verdict is None:
+        limit = broadcast_limit(df) if max_rows is None else max_rows
+        verdict = df.limit(limit + 1).count() <= limit
+        setattr(holder, _VERDICT, verdict)
+    return F.broadcast(df) if verdict else df
+
+
+_VERDICT = "_fundlytics_broadcastable"

@@ -42,13 +42,16 @@ from fundlytics.schemas import PERFORMANCE_TEXT_METRICS, column_names, CLEAN_DDL
 def dedup_keep_first(df: DataFrame, keys: Sequence[str], order: str = "line_no") -> DataFrame:
     """One row per key: the row with the lowest ``order`` value.
 
-    Implemented as ``min_by`` over a struct of the other columns, which Spark
-    aggregates partially before the shuffle.
+    Each other column is taken with ``min_by`` against the order column, an
+    aggregate Spark combines partially before the shuffle.  Fixed-width
+    columns keep the hash-based aggregate; rows that tie on the order value
+    must be copies of each other (file-order numbers are unique per row).
     """
     keys = list(keys)
-    others = [c for c in df.columns if c not in keys]
-    first = F.min_by(F.struct(*others), F.col(order)).alias("_first")
-    return df.groupBy(*keys).agg(first).select(*keys, "_first.*").select(*df.columns)
+    firsts = [
+        (F.min(order) if c == order else F.min_by(c, F.col(order))).alias(c) for c in df.columns if c not in keys
+    ]
+    return df.groupBy(*keys).agg(*firsts).select(*df.columns)
 
 
 def dedup_exact(df: DataFrame) -> DataFrame:
@@ -67,7 +70,7 @@ def known_codes(master: DataFrame, key: str = "amfi_code") -> DataFrame:
 
 def filter_known_keys(df: DataFrame, master: DataFrame, key: str = "amfi_code") -> DataFrame:
     """Keep rows whose key is in the cleaned master (NULL keys are dropped)."""
-    return df.join(bounded_broadcast(known_codes(master, key)), key, "left_semi")
+    return df.join(bounded_broadcast(known_codes(master, key), source=master), key, "left_semi")
 
 
 def check_unique_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:

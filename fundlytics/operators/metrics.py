@@ -113,7 +113,7 @@ def _fund_series(
     confidence: float,
 ) -> DataFrame:
     """Cleaned NAV rows with the fund's benchmark return, drawdown and VaR attached."""
-    fmap = bounded_broadcast(fund_benchmark_map(master).select("amfi_code", "benchmark_used"))
+    fmap = bounded_broadcast(fund_benchmark_map(master).select("amfi_code", "benchmark_used"), source=master)
     bret = bounded_broadcast(
         bench_returns.select(
             F.col("index_name").alias("benchmark_used"), "date", F.col("return_pct").alias("bench_pct")
@@ -460,3 +460,22 @@ def category_risk_return(metrics: DataFrame) -> DataFrame:
         F.avg("max_drawdown_pct").alias("avg_max_drawdown_pct"),
         F.avg("expense_ratio_pct").alias("avg_expense_ratio_pct"),
     )
+
+
+def fund_risk_profile(scorecard: DataFrame, var_report: DataFrame, hhi: DataFrame) -> DataFrame:
+    """Scorecard rows left-joined to their VaR/CVaR and sector HHI (one row per scored fund)."""
+    return (
+        scorecard.select("amfi_code", "scheme_name", "fund_score")
+        .join(var_report, "amfi_code", "left")
+        .join(hhi, "amfi_code", "left")
+        .select(
+            "amfi_code",
+            "scheme_name",
+            "fund_score",
+            "var_95_daily_pct",
+            "cvar_95_daily_pct",
+            "var_95_annualised_pct",
+            "hhi",
+            "concentration",
+        )
+    )

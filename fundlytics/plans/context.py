@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fundlytics.operators import cleaning as C
 from fundlytics.operators import metrics as M
-from fundlytics.schemas import TABLE_NAMES
-from fundlytics.sources.tables import read_raw
+from fundlytics.schemas import TABLE_NAMES, clean_schema
+from fundlytics.sources.tables import read_raw, table_path
 
 
 class FundData:
@@ -85,7 +85,13 @@ class FundData:
 
     @cached_property
     def fund_metrics(self) -> DataFrame:
-        return M.fund_metrics_report(self.fund_master, self.nav_history, self.benchmark_returns)
+        """The per-fund metrics report, computed once and checkpointed.
+
+        It is one row per fund and feeds the scorecard and every chart table;
+        checkpointing it (to the cluster's shared checkpoint folder) keeps those
+        reports from re-running the NAV pipeline once per branch of their plans.
+        """
+        return M.fund_metrics_report(self.fund_master, self.nav_history, self.benchmark_returns).checkpoint()
 
     @cached_property
     def scored_metrics(self) -> DataFrame:
@@ -103,9 +109,6 @@ class CleanedTables(FundData):
         super().__init__(spark, cleaned_dir)
 
     def _read(self, name: str) -> DataFrame:
-        from fundlytics.schemas import clean_schema
-        from fundlytics.sources.tables import table_path
-
         cols = [f.name for f in clean_schema(name).fields]
         return self.spark.read.parquet(table_path(self.data_dir, name)).select(*cols)
 

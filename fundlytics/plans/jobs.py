@@ -221,9 +221,16 @@ def warehouse_sql(spark: SparkSession, data_dir: str, query: str = DEFAULT_WAREH
     return W.warehouse_sql(spark, query, tables)
 
 
+def _cleaned(spark: SparkSession, data_dir: str) -> CleanedTables:
+    """Clean the raw folder once into the job area and read the stored tables back."""
+    cleaned_dir = _job_dir(spark, data_dir, "cleaned")
+    run_etl(spark, data_dir, cleaned_dir)
+    return CleanedTables(spark, cleaned_dir)
+
+
 def performance_analytics_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Metrics job: metrics report, scorecard and chart tables; rows per output."""
-    return run_performance(spark, FundData(spark, data_dir), _job_dir(spark, data_dir, "performance"))
+    """Metrics job on freshly cleaned tables: metrics report, scorecard and chart tables; rows per output."""
+    return run_performance(spark, _cleaned(spark, data_dir), _job_dir(spark, data_dir, "performance"))
 
 
 def advanced_analytics_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -235,4 +242,4 @@ def advanced_analytics_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def eda_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exploratory job: profiles and summary tables of every cleaned table; rows per output."""
-    return run_eda(spark, FundData(spark, data_dir), _job_dir(spark, data_dir, "eda"))
+    return run_eda(spark, _cleaned(spark, data_dir), _job_dir(spark, data_dir, "eda"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fundlytics.operators import metrics as M
+from fundlytics.operators import portfolio as P
 from fundlytics.plans.context import FundData
 
 
@@ -75,3 +76,9 @@ def performance_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_risk_return(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean computed return and risk metrics per category and sub-category."""
     return M.category_risk_return(FundData(spark, data_dir).fund_metrics)
+
+
+def fund_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per scored fund: score, tail risk and sector concentration."""
+    d = FundData(spark, data_dir)
+    return M.fund_risk_profile(d.fund_scorecard, M.var_cvar_report(d.nav_history), P.sector_hhi(d.portfolio_holdings))
