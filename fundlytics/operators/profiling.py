@@ -17,6 +17,7 @@ from pyspark.sql.types import DoubleType, FloatType, IntegerType, LongType, Stri
 
 from fundlytics.config import PIVOT_INDICES
 from fundlytics.functions import nan_to_null, round_half_even, safe_div
+from fundlytics.functions.quantiles import layout_quantiles, value_layout, weighted_moments
 
 NUMERIC_TYPES = (DoubleType, FloatType, IntegerType, LongType)
 CORRELATION_COLUMNS = (
@@ -116,37 +117,43 @@ def _numeric_long(name: str, df: DataFrame) -> DataFrame | None:
 def numeric_summary(tables: Mapping[str, DataFrame], exact: bool = True, accuracy: int = 10000) -> DataFrame:
     """count, mean, sample std, min, quartiles, max per numeric column (amfi_code excluded).
 
-    ``exact=True`` uses exact percentiles (each column's distinct values are
-    held by one aggregation buffer).  ``exact=False`` uses ``percentile_approx``
-    sketches with rank error about ``1/accuracy``, for very large tables.
+    ``exact=True`` selects exact quartiles with a distributed rank selection
+    (no column is ever held by one task).  ``exact=False`` uses
+    ``percentile_approx`` sketches with rank error about ``1/accuracy``.
     """
     frames = [f for f in (_numeric_long(n, df) for n, df in tables.items()) if f is not None]
     spark = next(iter(tables.values())).sparkSession
-    qs = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
-    quart = F.percentile("v", qs) if exact else F.percentile_approx("v", qs, accuracy)
-    stats = (
-        _union_all(frames)
-        .groupBy("table_name", "column_name")
-        .agg(
-            F.count("v").alias("count"),
-            F.avg("v").alias("mean"),
-            F.stddev_samp("v").alias("std"),
-            F.min("v").alias("min"),
-            quart.alias("q"),
-            F.max("v").alias("max"),
+    keys = ["table_name", "column_name"]
+    long = _union_all(frames)
+    moments = [
+        F.count("v").alias("count"),
+        F.avg("v").alias("mean"),
+        F.stddev_samp("v").alias("std"),
+        F.min("v").alias("min"),
+        F.max("v").alias("max"),
+    ]
+    if exact:
+        layout = value_layout(long, keys, "v")
+        stats = weighted_moments(layout, keys, "v").join(
+            layout_quantiles(layout, keys, "v", (0.25, 0.5, 0.75)), keys, "left"
+        )
+    else:
+        approx = F.percentile_approx("v", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), accuracy)
+        stats = long.groupBy(*keys).agg(*moments, approx.alias("q")).select(
+            *keys, "count", "mean", "std", "min", "max",
+            *[F.col("q")[i].alias(f"q{i}") for i in range(3)],
         )
-    )
     cols = _column_list(spark, tables, numeric_columns)
-    return cols.join(stats, ["table_name", "column_name"], "left").select(
+    return cols.join(stats, keys, "left").select(
         "table_name",
         "column_name",
         F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"),
         "mean",
         "std",
         "min",
-        F.col("q")[0].alias("p25"),
-        F.col("q")[1].alias("p50"),
-        F.col("q")[2].alias("p75"),
+        F.col("q0").alias("p25"),
+        F.col("q1").alias("p50"),
+        F.col("q2").alias("p75"),
         "max",
     )
 

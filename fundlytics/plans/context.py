@@ -11,6 +11,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fundlytics.functions.lineage import cut_lineage
 from fundlytics.operators import cleaning as C
 from fundlytics.operators import metrics as M
 from fundlytics.schemas import TABLE_NAMES, clean_schema
@@ -91,7 +92,7 @@ class FundData:
         checkpointing it (to the cluster's shared checkpoint folder) keeps those
         reports from re-running the NAV pipeline once per branch of their plans.
         """
-        return M.fund_metrics_report(self.fund_master, self.nav_history, self.benchmark_returns).checkpoint()
+        return cut_lineage(M.fund_metrics_report(self.fund_master, self.nav_history, self.benchmark_returns))
 
     @cached_property
     def scored_metrics(self) -> DataFrame:

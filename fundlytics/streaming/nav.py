@@ -13,9 +13,9 @@ Each micro-batch rewrites only the buckets it touches (dynamic partition
 overwrite).  The merge keeps the minimum line_no, so replaying a batch after a
 failure leaves both tables unchanged; the stream's checkpoint records which
 files were consumed, so a restart resumes without loss or duplication.  The
-rewritten buckets are first materialised with ``checkpoint()`` (in the shared
-checkpoint folder) so a bucket is never overwritten by a plan that still
-reads it.
+rewritten buckets are first materialised (checkpoint folder, or a staging
+table in the work folder) so a bucket is never overwritten by a plan that
+still reads it.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fundlytics.functions import nan_to_null
+from fundlytics.functions.lineage import cut_lineage
 from fundlytics.operators import cleaning as C
 from fundlytics.schemas import raw_schema
 from fundlytics.sources.storage import table_exists
@@ -59,7 +60,8 @@ def merge_nav_batch(
     if table_exists(spark, state_path):
         old = spark.read.parquet(state_path).join(F.broadcast(touched), BUCKET, "left_semi")
         rows = rows.unionByName(old.select(*STATE_COLUMNS, BUCKET))
-    state = C.dedup_keep_first(rows, ["amfi_code", "date"], "line_no").checkpoint()
+    staging = os.path.join(os.path.dirname(state_path), "staging")
+    state = cut_lineage(C.dedup_keep_first(rows, ["amfi_code", "date"], "line_no"), staging)
     if state.isEmpty():
         return
     _overwrite_buckets(state, state_path)
