@@ -50,7 +50,7 @@ def nan_to_null(c: Column | str) -> Column:
 def parse_decimal_text(c: Column | str) -> Column:
     """Lenient number parse: a trimmed finite decimal, else NULL."""
     t = strip_ws(c)
-    value = F.try_cast(t, "double") if hasattr(F, "try_cast") else t.try_cast("double")
+    value = t.try_cast("double")
     ok = t.rlike(_DECIMAL_TEXT) & ~F.isnan(value) & (F.abs(value) < F.lit(math.inf))
     return F.when(ok, value).otherwise(F.lit(None).cast("double"))
 

@@ -20,16 +20,16 @@ def bounded_broadcast(df: DataFrame, max_rows: int | None = None, source: DataFr
     The count runs once on the small side; a larger side is returned
     unmarked, so the planner falls back to a shuffle join and adaptive
     execution may still convert it at run time.  When ``df`` is a projection
-    of ``source`` (no more rows than it), the verdict is remembered on
+    of ``source`` (no more rows than it), the decision is remembered on
     ``source`` so later joins against the same table skip the count.
     """
     holder = source if source is not None else df
-    verdict = getattr(holder, _VERDICT, None)
-    if verdict is None:
+    decision = getattr(holder, _DECISION, None)
+    if decision is None:
         limit = broadcast_limit(df) if max_rows is None else max_rows
-        verdict = df.limit(limit + 1).count() <= limit
-        setattr(holder, _VERDICT, verdict)
-    return F.broadcast(df) if verdict else df
+        decision = df.limit(limit + 1).count() <= limit
+        setattr(holder, _DECISION, decision)
+    return F.broadcast(df) if decision else df
 
 
-_VERDICT = "_fundlytics_broadcastable"
+_DECISION = "_fundlytics_broadcastable"
