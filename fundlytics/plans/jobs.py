@@ -22,7 +22,7 @@ from fundlytics.operators import profiling as E
 from fundlytics.plans.context import CleanedTables, FundData
 from fundlytics.schemas import TABLE_NAMES, clean_schema
 from fundlytics.sources import warehouse as W
-from fundlytics.sources.storage import log, output_root, read_table, write_outputs, write_table
+from fundlytics.sources.storage import log, output_root, read_table, write_all, write_outputs, write_table
 from fundlytics.sources.tables import table_path
 
 # Sort keys of the cleaned tables inside their files.
@@ -59,11 +59,13 @@ def run_etl(spark: SparkSession, raw_dir: str, out_dir: str) -> DataFrame:
             "scheme_performance: %d expense ratios outside %.1f-%.1f", out_of_range, EXPENSE_RATIO_MIN, EXPENSE_RATIO_MAX
         )
 
+    write_all(
+        {f"{name}.parquet": (data.cleaned(name), CLEAN_SORT.get(name)) for name in TABLE_NAMES if name != "fund_master"},
+        out_dir,
+    )
     counts = []
     for name in TABLE_NAMES:
         path = table_path(out_dir, name)
-        if name != "fund_master":
-            write_table(data.cleaned(name), path, CLEAN_SORT.get(name))
         counts.append(
             read_table(spark, path, clean_schema(name)).groupBy().count().select(
                 F.lit(name).alias("table_name"), F.col("count").alias("rows")

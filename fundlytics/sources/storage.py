@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -58,17 +59,38 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def write_outputs(spark: SparkSession, outputs: dict[str, DataFrame], out_dir: str, label: str) -> DataFrame:
+def write_all(writes: dict[str, tuple[DataFrame, list[str] | None]], out_dir: str, parallel: int = 4) -> None:
+    """Write independent tables under ``out_dir`` as concurrent Spark jobs.
+
+    Each table is its own job; submitting them from a few driver threads lets
+    the scheduler run small jobs side by side instead of leaving cores idle
+    between them.  Any failure is raised after all writes finish.
+    """
+    def one(item):
+        name, (df, sort_by) = item
+        write_table(df, os.path.join(out_dir, name), sort_by)
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        for future in [pool.submit(one, item) for item in writes.items()]:
+            future.result()
+
+
+def write_outputs(
+    spark: SparkSession, outputs: dict[str, DataFrame], out_dir: str, label: str, parallel: int = 4
+) -> DataFrame:
     """Write each named output under ``out_dir`` and return (label, rows) per output.
 
     The row counts are read back from the written tables, so they describe
     what is on storage.
     """
-    counts = []
-    for name, df in outputs.items():
-        path = os.path.join(out_dir, name)
-        write_table(df, path)
-        counts.append(read_table(spark, path, df.schema).groupBy().count().selectExpr(f"'{name}' AS {label}", "count AS rows"))
+    write_all({name: (df, None) for name, df in outputs.items()}, out_dir, parallel)
+    counts = [
+        read_table(spark, os.path.join(out_dir, name), df.schema)
+        .groupBy()
+        .count()
+        .selectExpr(f"'{name}' AS {label}", "count AS rows")
+        for name, df in outputs.items()
+    ]
     result = counts[0]
     for c in counts[1:]:
         result = result.unionByName(c)
