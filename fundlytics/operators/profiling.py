@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, IntegerType, LongType, StringType
 
@@ -318,7 +318,8 @@ def transaction_type_share(tx: DataFrame) -> DataFrame:
     """Count and percent share (1 dp) of rows per non-null transaction type."""
     typed = tx.where(F.col("transaction_type").isNotNull())
     counts = typed.groupBy("transaction_type").agg(F.count(F.lit(1)).alias("count"))
-    total = counts.agg(F.sum("count")).scalar()
+    # the total runs over the aggregated rows (one per type), not over the transactions again
+    total = F.sum("count").over(Window.partitionBy())
     return counts.select(
         "transaction_type", "count", round_half_even(F.col("count") * 100.0 / total, 1).alias("share_pct")
     ).orderBy(F.col("count").desc(), "transaction_type")
