@@ -44,3 +44,8 @@ def fund_house_flows(spark: SparkSession, data_dir: str) -> DataFrame:
 def distinct_investors_by_state_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketch-based distinct investor count per state (exact for small states)."""
     return I.distinct_investors_by_state_approx(FundData(spark, data_dir).investor_transactions)
+
+
+def fund_flow_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly inflows, outflows and net flow per fund with a running net."""
+    return I.fund_flow_trend(FundData(spark, data_dir).investor_transactions)
