@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from fundlytics.functions.joins import bounded_broadcast
 from fundlytics.functions.quantiles import exact_quantiles
