@@ -479,3 +479,24 @@ def fund_risk_profile(scorecard: DataFrame, var_report: DataFrame, hhi: DataFram
             "concentration",
         )
     )
+
+
+def benchmark_tracking_error(
+    master: DataFrame, nav: DataFrame, bench_returns: DataFrame, *, trading_days: int = TRADING_DAYS,
+    min_pairs: int = MIN_REGRESSION_PAIRS,
+) -> DataFrame:
+    """Annualised tracking error per fund: sample sd of (fund - benchmark) daily percent returns x sqrt(days).
+
+    Uses the same fund-to-index map and padded index returns as alpha and
+    beta, over dates where both returns exist; NULL under ``min_pairs`` pairs.
+    """
+    s = _fund_series(master, nav, bench_returns, VAR_CONFIDENCE)
+    diff = F.col("p") - F.col("bench_pct")
+    agg = s.groupBy("amfi_code").agg(F.count(diff).alias("pairs"), F.stddev_samp(diff).alias("sd"))
+    fmap = fund_benchmark_map(master).select("amfi_code", "benchmark_used")
+    return agg.join(fmap, "amfi_code").select(
+        "amfi_code",
+        "benchmark_used",
+        "pairs",
+        F.when(F.col("pairs") >= min_pairs, F.col("sd") * math.sqrt(trading_days)).alias("tracking_error_ann_pct"),
+    )

@@ -82,3 +82,9 @@ def fund_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per scored fund: score, tail risk and sector concentration."""
     d = FundData(spark, data_dir)
     return M.fund_risk_profile(d.fund_scorecard, M.var_cvar_report(d.nav_history), P.sector_hhi(d.portfolio_holdings))
+
+
+def benchmark_tracking_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Annualised tracking error of each fund against its benchmark index."""
+    d = FundData(spark, data_dir)
+    return M.benchmark_tracking_error(d.fund_master, d.nav_history, d.benchmark_returns)
