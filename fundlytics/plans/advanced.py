@@ -49,3 +49,8 @@ def distinct_investors_by_state_approx(spark: SparkSession, data_dir: str) -> Da
 def fund_flow_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly inflows, outflows and net flow per fund with a running net."""
     return I.fund_flow_trend(FundData(spark, data_dir).investor_transactions)
+
+
+def sip_lapse_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Qualifying SIP investors and the share at risk, per cohort year."""
+    return I.sip_lapse_by_cohort(FundData(spark, data_dir).investor_transactions)
