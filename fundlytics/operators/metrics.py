@@ -324,20 +324,24 @@ def _top(df: DataFrame, column: str, n: int, ascending: bool, cols: Sequence[str
 
 
 def top_computed_sharpe(metrics: DataFrame, n: int = 15) -> DataFrame:
+    """Highest computed Sharpe ratios, NULLs last, ties by fund code."""
     return _top(metrics, "sharpe_ratio", n, False, ["amfi_code", "scheme_name", "category", "sharpe_ratio"])
 
 
 def alpha_beta_points(metrics: DataFrame) -> DataFrame:
+    """Funds with both alpha and beta, for a risk map."""
     return metrics.where(F.col("alpha").isNotNull() & F.col("beta").isNotNull()).select(
         "amfi_code", "beta", "alpha", "category"
     )
 
 
 def worst_drawdowns(metrics: DataFrame, n: int = 10) -> DataFrame:
+    """Deepest (most negative) computed drawdowns, NULLs last, ties by fund code."""
     return _top(metrics, "max_drawdown_pct", n, True, ["amfi_code", "scheme_name", "max_drawdown_pct"])
 
 
 def riskiest_by_var(metrics: DataFrame, n: int = 10) -> DataFrame:
+    """Most negative computed daily VaR values with CVaR, NULLs last, ties by fund code."""
     return _top(
         metrics, "var_95_daily_pct", n, True, ["amfi_code", "scheme_name", "var_95_daily_pct", "cvar_95_daily_pct"]
     )

@@ -284,6 +284,7 @@ def density_curve(df: DataFrame, column: str, bins: int, points: int = 200, name
 
 
 def top_five_year_returns(perf: DataFrame, n: int = 10) -> DataFrame:
+    """Highest supplied five-year returns, NULLs last, ties by fund code."""
     return (
         perf.orderBy(F.col("return_5yr_pct").desc_nulls_last(), F.col("amfi_code").asc())
         .limit(n)
@@ -292,20 +293,24 @@ def top_five_year_returns(perf: DataFrame, n: int = 10) -> DataFrame:
 
 
 def risk_return_points(perf: DataFrame) -> DataFrame:
+    """Rows with both volatility and five-year return, for a scatter."""
     return perf.where(F.col("std_dev_ann_pct").isNotNull() & F.col("return_5yr_pct").isNotNull()).select(
         "amfi_code", "std_dev_ann_pct", "return_5yr_pct", "sharpe_ratio", "aum_crore"
     )
 
 
 def average_nav_trend(nav: DataFrame) -> DataFrame:
+    """Mean of the non-null NAVs of all funds per date."""
     return nav.groupBy("date").agg(F.avg("nav").alias("avg_nav")).orderBy("date")
 
 
 def monthly_sip_trend(sip: DataFrame) -> DataFrame:
+    """SIP inflow per month in time order."""
     return sip.select("month", "sip_inflow_crore").orderBy("month")
 
 
 def category_net_inflows(inflows: DataFrame) -> DataFrame:
+    """Total net inflow per non-null category (0 when all values are NULL)."""
     return (
         inflows.where(F.col("category").isNotNull())
         .groupBy("category")

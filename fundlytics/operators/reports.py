@@ -19,6 +19,7 @@ CRORE = 1e7
 
 
 def top_funds_by_aum(perf: DataFrame, n: int = 5) -> DataFrame:
+    """Largest supplied AUM rows, NULLs last, ties by fund code."""
     return (
         perf.orderBy(F.col("aum_crore").desc_nulls_last(), F.col("amfi_code").asc())
         .limit(n)
@@ -37,6 +38,7 @@ def monthly_avg_nav(nav: DataFrame, amfi_code: int = 100000) -> DataFrame:
 
 
 def recent_sip_growth(sip: DataFrame, n: int = 12) -> DataFrame:
+    """Latest months that have a growth figure."""
     return (
         sip.where(F.col("yoy_growth_pct").isNotNull())
         .orderBy(F.col("month").desc())
@@ -46,6 +48,7 @@ def recent_sip_growth(sip: DataFrame, n: int = 12) -> DataFrame:
 
 
 def transactions_by_state(tx: DataFrame) -> DataFrame:
+    """Total value in crore and count per state as stored (NULL is its own group)."""
     return (
         tx.groupBy("state")
         .agg(
@@ -57,6 +60,7 @@ def transactions_by_state(tx: DataFrame) -> DataFrame:
 
 
 def low_expense_funds(master: DataFrame, below: float = 1.0) -> DataFrame:
+    """Master rows with an expense ratio strictly below ``below``, cheapest first."""
     return (
         master.where(F.col("expense_ratio_pct") < below)
         .orderBy("expense_ratio_pct", "amfi_code")
@@ -65,6 +69,7 @@ def low_expense_funds(master: DataFrame, below: float = 1.0) -> DataFrame:
 
 
 def top_funds_by_sharpe(perf: DataFrame, n: int = 5) -> DataFrame:
+    """Highest supplied Sharpe ratios, ties by fund code then three-year return."""
     return (
         perf.orderBy(
             F.col("sharpe_ratio").desc_nulls_last(),
@@ -77,6 +82,7 @@ def top_funds_by_sharpe(perf: DataFrame, n: int = 5) -> DataFrame:
 
 
 def transaction_type_split(tx: DataFrame) -> DataFrame:
+    """Count and total value in crore per transaction type."""
     return tx.groupBy("transaction_type").agg(
         F.count(F.lit(1)).alias("num_transactions"),
         round_half_up(F.sum("amount_inr") / CRORE, 2).alias("total_amount_crore"),
@@ -84,6 +90,7 @@ def transaction_type_split(tx: DataFrame) -> DataFrame:
 
 
 def avg_sip_by_age_group(tx: DataFrame) -> DataFrame:
+    """Average SIP amount and SIP count per age group as stored."""
     return (
         tx.where(F.col("transaction_type") == "SIP")
         .groupBy("age_group")
@@ -107,6 +114,7 @@ def top_fund_houses_latest_aum(aum: DataFrame, n: int = 3) -> DataFrame:
 
 
 def sector_exposure(holdings: DataFrame) -> DataFrame:
+    """Total weight and distinct holding funds per sector as stored."""
     return (
         holdings.groupBy("sector")
         .agg(

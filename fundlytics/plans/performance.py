@@ -40,36 +40,44 @@ def rolling_sharpe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_computed_sharpe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifteen funds with the highest computed Sharpe ratio."""
     return M.top_computed_sharpe(FundData(spark, data_dir).fund_metrics)
 
 
 def alpha_beta_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Computed beta and alpha per fund with its category, for a risk map."""
     return M.alpha_beta_points(FundData(spark, data_dir).fund_metrics)
 
 
 def worst_drawdowns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten funds with the deepest computed maximum drawdown."""
     return M.worst_drawdowns(FundData(spark, data_dir).fund_metrics)
 
 
 def riskiest_by_var(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten funds with the most negative computed daily VaR, with CVaR."""
     return M.riskiest_by_var(FundData(spark, data_dir).fund_metrics)
 
 
 def cagr_box_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Box-plot statistics (quartiles, whiskers, outliers) of computed CAGR per category."""
     return M.cagr_box_by_category(FundData(spark, data_dir).fund_metrics)
 
 
 def growth_of_100(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Growth of 100 for the five top-scored funds and the NIFTY100 index, each rebased at its first row."""
     d = FundData(spark, data_dir)
     return M.growth_of_100(d.fund_scorecard, d.nav_history, d.benchmark_indices)
 
 
 def reconcile_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Computed metrics beside the supplied ones for every fund present in both."""
     d = FundData(spark, data_dir)
     return M.reconcile_metrics(d.fund_metrics, d.scheme_performance)
 
 
 def performance_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-row summary: fund count, mean metrics and the best-scored fund."""
     return M.performance_summary(FundData(spark, data_dir).scored_metrics)
 
 
