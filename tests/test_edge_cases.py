@@ -264,3 +264,35 @@ def test_correlation_of_a_constant_column_is_null(spark):
     got = {(r.col_a, r.col_b): r.corr for r in E.correlation_matrix(df, ["a", "b"]).collect()}
     assert got[("a", "a")] == pytest.approx(1.0)
     assert got[("a", "b")] is None and got[("b", "b")] is None
+
+
+def test_fund_flow_trend_counts_other_kinds_without_money(spark):
+    rows = [
+        ("A", dt.date(2024, 1, 5), 1, "SIP", 100.0),
+        ("A", dt.date(2024, 1, 9), 1, "Redemption", 30.0),
+        ("B", dt.date(2024, 1, 9), 1, "Switch", 999.0),
+        ("B", dt.date(2024, 2, 1), 1, "Lumpsum", 50.0),
+        ("B", None, 1, "SIP", 7.0),
+    ]
+    got = {r.month: r for r in I.fund_flow_trend(tx(spark, rows)).collect()}
+    assert (got["2024-01"].inflow_inr, got["2024-01"].outflow_inr, got["2024-01"].transactions) == (100.0, 30.0, 3)
+    assert got["2024-02"].cumulative_net_flow_inr == 120.0 and set(got) == {"2024-01", "2024-02"}
+
+
+def test_tracking_error_is_zero_when_a_fund_follows_its_index(spark):
+    closes = [100.0 * (1 + 0.01 * ((i % 5) - 2)) for i in range(40)]
+    nav = cleaned_nav(spark, closes)
+    r = M.benchmark_tracking_error(master(spark), nav, M.benchmark_daily_returns(bench(spark, closes))).first()
+    assert r.pairs == 39 and r.tracking_error_ann_pct == pytest.approx(0.0, abs=1e-9)
+    short = cleaned_nav(spark, closes[:30])
+    r = M.benchmark_tracking_error(master(spark), short, M.benchmark_daily_returns(bench(spark, closes[:30]))).first()
+    assert r.pairs == 29 and r.tracking_error_ann_pct is None
+
+
+def test_sip_lapse_by_cohort_splits_at_risk_investors(spark):
+    rows = [("old", dt.date(2023, 3, 1), 1, "Lumpsum", 10.0)]
+    for inv, gaps in (("old", [30, 40, 30, 30, 30]), ("new", [30, 30, 30, 30, 30]), ("late", [30, 36, 30, 30, 30])):
+        rows += [(inv, d, 1, "SIP", 100.0) for d in _sip_dates(dt.date(2024, 1, 1), gaps)]
+    got = {r.cohort_year: r for r in I.sip_lapse_by_cohort(tx(spark, rows)).collect()}
+    assert (got[2023].qualifying_investors, got[2023].at_risk_investors, got[2023].at_risk_pct) == (1, 1, 100.0)
+    assert (got[2024].qualifying_investors, got[2024].at_risk_investors, got[2024].at_risk_pct) == (2, 1, 50.0)
