@@ -94,20 +94,19 @@ def evaluate(docs: DataFrame, text_col: str = "text", ledger_col: str = "ledger"
     k = F.size("at")
     gaps = F.zip_with(shifted(F.col("at"), 0, k - 1), shifted(F.col("at"), 1, k - 1), lambda a, b: F.least(b - a, F.lit(3)))
     covered = F.aggregate(gaps, F.lit(3), lambda total, gap: total + gap)
-    measured = frame.select(
-        "row",
-        F.struct(
-            F.col("n").cast("bigint").alias("n_words"),
-            F.length(F.translate("t", WORD_BREAKS, "")).cast("bigint").alias("word_chars"),
-            _chars_in(F.col("t"), SYMBOLS).cast("bigint").alias("n_symbols"),
-            F.size("lines").cast("bigint").alias("n_lines"),
-            (F.size("lines") - F.size(F.array_distinct("lines"))).cast("bigint").alias("n_dup_lines"),
-            F.when(F.col("s").isNull(), F.lit(0)).otherwise(covered).cast("bigint").alias("n_repeat_words"),
-            _chars_in(F.col("t"), CAPITALS).cast("bigint").alias("n_capitals"),
-        ).alias("m"),
+    measures = F.struct(
+        F.col("n").cast("bigint").alias("n_words"),
+        F.length(F.translate("t", WORD_BREAKS, "")).cast("bigint").alias("word_chars"),
+        _chars_in(F.col("t"), SYMBOLS).cast("bigint").alias("n_symbols"),
+        F.size("lines").cast("bigint").alias("n_lines"),
+        (F.size("lines") - F.size(F.array_distinct("lines"))).cast("bigint").alias("n_dup_lines"),
+        F.when(F.col("s").isNull(), F.lit(0)).otherwise(covered).cast("bigint").alias("n_repeat_words"),
+        _chars_in(F.col("t"), CAPITALS).cast("bigint").alias("n_capitals"),
     )
+    # Spark moves a later filter on the ledger below plain projections and so
+    # computes each step once per use; it does not move it below a generator.
+    flat = frame.select("row", F.inline_outer(F.array(measures)))
     bits = F.lit(0).cast("bigint")
-    flat = measured.select("row", "m.*")
     for bit, rule in enumerate(RULES.values()):
         bits = bits + F.when(F.expr(rule), F.lit(1 << bit)).otherwise(F.lit(0))
     ledger = F.struct(*[F.col(c) for c in flat.columns[1:]], bits.alias("failed")).alias(ledger_col)
