@@ -5,15 +5,22 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from fundlytics.llm.frames import document_bucket
+from fundlytics.llm.language_profiles import identify_languages, learn_profiles
+from fundlytics.llm.pairwise_quality import learn_ranking, score_quality
 from fundlytics.llm.quality_ledger import quality_verdicts
 from fundlytics.llm.secret_scan import secret_spans
+from fundlytics.llm.sentence_spans import without_repeated_sentences
 from fundlytics.llm.simhash_dedup import near_duplicates
 from fundlytics.llm.template_leaks import template_leaks
+from fundlytics.llm.token_counts import token_counts
 from fundlytics.llm.tokenizing import tokenizer_path
 from fundlytics.llm.vector_packing import pack_documents
 
 PACKING_TOKENIZER = "word_bpe_49k.json"
+COUNTING_TOKENIZER = "byte_bpe_50k.json"
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -43,3 +50,29 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place in training sequences."""
     return pack_documents(table(spark, data_dir, "documents"), tokenizer_path(PACKING_TOKENIZER))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from two thirds of the labelled ones."""
+    docs = table(spark, data_dir, "documents")
+    held_out = document_bucket(F.col("doc_id"), 3) == 1
+    found = identify_languages(docs, learn_profiles(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def repeated_document_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that lose sentences shared with earlier ones, and what is left of them."""
+    return without_repeated_sentences(table(spark, data_dir, "documents"))
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes and tokens of every document."""
+    return token_counts(table(spark, data_dir, "documents"), tokenizer_path(COUNTING_TOKENIZER))
+
+
+def document_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quality score for every document, learned from three quarters of the labelled ones."""
+    docs, labels = table(spark, data_dir, "documents"), table(spark, data_dir, "labels")
+    held_out = document_bucket(F.col("doc_id"), 4) == 2
+    scored = score_quality(docs, learn_ranking(docs, labels.where(~held_out)))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
