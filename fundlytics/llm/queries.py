@@ -14,6 +14,7 @@ from fundlytics.llm.quality_ledger import quality_verdicts
 from fundlytics.llm.secret_scan import secret_spans
 from fundlytics.llm.sentence_spans import without_repeated_sentences
 from fundlytics.llm.simhash_dedup import near_duplicates
+from fundlytics.llm.suffix_dedup import without_repeated_bytes
 from fundlytics.llm.template_leaks import template_leaks
 from fundlytics.llm.token_counts import token_counts
 from fundlytics.llm.tokenizing import tokenizer_path
@@ -76,3 +77,8 @@ def document_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = document_bucket(F.col("doc_id"), 4) == 2
     scored = score_quality(docs, learn_ranking(docs, labels.where(~held_out)))
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def repeated_document_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the 100-byte strings that start earlier."""
+    return without_repeated_bytes(table(spark, data_dir, "documents"))
