@@ -15,14 +15,14 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundlytics.llm.frames import texts
 
 DIMENSIONS = 1024
 SEED = 17
-# Labelled texts per language that profiles are learned from.
+# Labelled texts of each language, about, that profiles are learned from.
 TEXTS_PER_LANGUAGE = 2000
 # Trigram vectors that a Python worker keeps.
 KNOWN_TRIGRAMS = 50_000
@@ -90,14 +90,16 @@ class Bundler:
 def learn_profiles(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE) -> tuple[list[str], np.ndarray]:
     """(languages, profiles at length one) from doc_id, text and lang.
 
-    At most ``texts_per_language`` texts of each language are used, chosen by
-    a hash of their text and id.  Each partition sends one partial bundle per language.
+    About ``texts_per_language`` texts of each language are used, all of them
+    if it has fewer; a hash of the doc_id chooses.  Each task sends one partial
+    bundle per language.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id", "text"), "doc_id")
+    known = labelled.where("lang IS NOT NULL AND text IS NOT NULL")
+    sizes = known.groupBy("lang").agg(F.count("*").alias("n"))
+    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) .cast("double") * F.col("n") < float(texts_per_language << 40)
     chosen = (
-        labelled.where("lang IS NOT NULL AND text IS NOT NULL")
-        .select("lang", "text", F.row_number().over(order).alias("n"))
-        .where(F.col("n") <= texts_per_language)
+        known.join(sizes, "lang")
+        .where(drawn)
         .select("lang", "text")
         .repartition(labelled.sparkSession.sparkContext.defaultParallelism)
     )

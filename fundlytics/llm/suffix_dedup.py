@@ -28,6 +28,8 @@ ANCHOR = 32
 # Windows hashed at once, and bytes of passages in one suffix array.
 HASHED_WINDOWS = 1 << 20
 SHARD_BYTES = 1 << 20
+# Passages that a task compares among themselves before they are sent.
+ROWS_COMPARED = 400_000
 _BYTE_CODES = np.random.default_rng(3).integers(0, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
 _PLACE_BITS = 21
 
@@ -67,11 +69,29 @@ def _batch(columns: list, names: list[str]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in columns], names)
 
 
+def _known_repeats(rows: np.ndarray) -> np.ndarray:
+    """Mark the rows (anchor, passage, doc_id, start, n) whose passage stands earlier among them.
+
+    One place before them is enough to remove them, so they need not meet the
+    others: n becomes negative and the anchor a scattered one.  A passage that
+    fills the corpus so reaches its task once for each call at most.
+    """
+    rows = rows[np.lexsort((rows[:, 3], rows[:, 2], rows[:, 1], rows[:, 0]))]
+    begins = np.append(True, (rows[1:, :2] != rows[:-1, :2]).any(axis=1))
+    first = np.maximum.accumulate(np.where(begins, np.arange(len(rows)), 0))
+    repeat = (rows[:, 2:4] != rows[first, 2:4]).any(axis=1)
+    scattered = _joined(rows[repeat, 2].view(np.uint64), rows[repeat, 3].view(np.uint64))
+    rows[repeat, 0] = scattered.view(np.int64)
+    rows[repeat, 4] *= -1
+    return rows
+
+
 def _compare_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """From rows sorted by anchor, passage, doc_id and start: repeats, and firsts that share their anchor.
 
-    Repeats of an equal passage get ``shared`` false.  The first of each
-    passage is passed on, with ``shared`` true, if its anchor has another one.
+    Repeats of an equal passage get ``shared`` false, as do those known before
+    (n negative).  The first of each passage is passed on, with ``shared``
+    true, if its anchor has another one.
     """
     names = ["anchor", "doc_id", "start", "n", "shared"]
     held = None  # the last row that began a passage, and whether it was passed on
@@ -84,17 +104,20 @@ def _compare_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         anchor, whole = rows[:, 0], rows[:, 1]
         begins = np.append(True, (anchor[1:] != anchor[:-1]) | (whole[1:] != whole[:-1]))
         first = np.maximum.accumulate(np.where(begins, np.arange(len(rows)), 0))
-        repeat = ((rows[:, 2] != rows[first, 2]) | (rows[:, 3] != rows[first, 3])) & ~begins
+        known = rows[:, 4] < 0
+        repeat = known | (rows[:, 2:4] != rows[first, 2:4]).any(axis=1)
         firsts = np.flatnonzero(begins)
         same = anchor[firsts[1:]] == anchor[firsts[:-1]]
         shares = np.append(False, same) | np.append(same, False)
+        shares &= ~known[firsts]
         if held is not None:
             shares[0] &= not held[1]
+            repeat[0] = False
         chosen = np.sort(np.concatenate([np.flatnonzero(repeat), firsts[shares]]))
         passed_on = bool(shares[-1]) or (held is not None and len(firsts) == 1 and held[1])
         held = (rows[firsts[-1]], passed_on)
         out = rows[chosen]
-        yield _batch([out[:, 0], out[:, 2], out[:, 3], out[:, 4], begins[chosen]], names)
+        yield _batch([out[:, 0], out[:, 2], out[:, 3], np.abs(out[:, 4]), ~repeat[chosen]], names)
 
 
 def repeated_windows(pieces: list[bytes], doc_ids: np.ndarray, starts: np.ndarray, length: int = LENGTH) -> list[tuple[int, int, int]]:
@@ -138,23 +161,21 @@ def repeated_stretches(docs: DataFrame) -> DataFrame:
     known = texts(docs).where("doc_id IS NOT NULL AND text IS NOT NULL")
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["anchor", "whole", "doc_id", "start", "n"]
+        waiting, size = [], 0
+
+        def sent() -> pa.RecordBatch:
+            rows = _known_repeats(np.concatenate(waiting)) if waiting else np.empty((0, 5), np.int64)
+            return _batch(list(rows.T.copy()), ["anchor", "whole", "doc_id", "start", "n"])
+
         for batch in batches:
             for doc_id, value in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary())):
                 for anchor, whole, start, n in passages(value.as_py()):
-                    yield _batch([anchor, whole, np.full(len(n), doc_id), start, n], names)
-
-    def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Larger batches: one document has too few passages for one."""
-        waiting, rows = [], 0
-        for batch in find(batches):
-            waiting.append(batch)
-            rows += batch.num_rows
-            if rows >= 20_000:
-                yield from pa.Table.from_batches(waiting).combine_chunks().to_batches()
-                waiting, rows = [], 0
-        if waiting:
-            yield from pa.Table.from_batches(waiting).combine_chunks().to_batches()
+                    waiting.append(np.stack([anchor, whole, np.full(len(n), doc_id), start, n], axis=1))
+                    size += len(n)
+                    if size >= ROWS_COMPARED:
+                        yield sent()
+                        waiting, size = [], 0
+        yield sent()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -185,7 +206,7 @@ def repeated_stretches(docs: DataFrame) -> DataFrame:
                 size, last = size + len(piece), anchor
         yield found()
 
-    rows = known.mapInArrow(joined, "anchor bigint, whole bigint, doc_id bigint, start bigint, n bigint")
+    rows = known.mapInArrow(find, "anchor bigint, whole bigint, doc_id bigint, start bigint, n bigint")
     sorted_rows = rows.repartition("anchor").sortWithinPartitions("anchor", "whole", "doc_id", "start")
     compared = stored(
         sorted_rows.mapInArrow(_compare_passages, "anchor bigint, doc_id bigint, start bigint, n bigint, shared boolean")
