@@ -63,7 +63,8 @@ def repeated_sentences(docs: DataFrame) -> DataFrame:
     known = texts(docs).where("doc_id IS NOT NULL")
     runs = stored(known.mapInArrow(run, "doc_id bigint, h bigint, start bigint, end bigint"))
     place = F.struct("doc_id", "start")
-    firsts = (
+    # Stored, so that the join is free to split the rows of a very common run.
+    firsts = stored(
         runs.groupBy("h").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last").select("h", "first")
     )
     again = runs.join(firsts, "h").where(F.struct("doc_id", "start") != F.col("first"))

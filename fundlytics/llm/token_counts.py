@@ -52,11 +52,11 @@ class Chunk:
 def _encode(tokenizer: Tokenizer, text: str, spans: list[tuple[int, int]]) -> list[Chunk]:
     chunks = []
     for (start, stop), e in zip(spans, tokenizer.encode_batch([text[a:b] for a, b in spans], add_special_tokens=False)):
-        words = np.array([-1 if w is None else w for w in e.word_ids])
+        words, offsets = np.array([-1 if w is None else w for w in e.word_ids]), np.array(e.offsets).reshape(-1, 2)
         last = np.flatnonzero(np.append(words[1:] != words[:-1], True)) if len(words) else np.empty(0, int)
-        ends = np.array([e.offsets[i][1] for i in last], int) + start
+        ends = offsets[last, 1] + start
         # A pre-token of white space ends where its trimmed offsets don't show.
-        solid = np.array([not text[a - 1].isspace() and e.offsets[i][1] > e.offsets[i][0] for a, i in zip(ends, last)], bool)
+        solid = np.array([not text[at - 1].isspace() for at in ends.tolist()], bool) & (offsets[last, 1] > offsets[last, 0])
         ends, upto = ends[solid], last[solid] + 1
         chunks.append(Chunk(start, stop, ends, upto, len(e)))
     return chunks
