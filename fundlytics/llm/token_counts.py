@@ -30,7 +30,7 @@ CHUNK = 50_000
 OVERLAP = 200
 LIMIT = 512
 REMEMBERED_PARTS = 400_000
-_BESIDE_SPACE = re.compile(r"\s \S|\s \s|\S \s|^ | $")
+TEXTS_AT_ONCE = 256
 _SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 
 
@@ -91,11 +91,39 @@ def count_huge(tokenizer: Tokenizer, text: str, chunk: int = CHUNK, overlap: int
     return total + current.total - current.skip
 
 
-def _parts(text: str) -> list[str]:
-    words = _SINGLE_SPACE.split(text) if _BESIDE_SPACE.search(text) else text.split(" ")
+def _parts(words: list[str]) -> list[str]:
+    """The words with the space before each but the first."""
     return [words[0], *(" " + w for w in words[1:])]
 
 
+class PartCounts(dict):
+    """Tokens of text parts.  A part that touches more white space than its own space has none: it can't stand alone."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self.tokenizer = tokenizer
+
+    def learn(self, parts: list[str]) -> None:
+        new = list(set(parts).difference(self))
+        alone = [p for p in new if (w := p[p.startswith(" ") :]) and not w[0].isspace() and not w[-1].isspace()]
+        self.update(dict.fromkeys(new))
+        self.update(zip(alone, map(len, self.tokenizer.encode_batch_fast(alone, add_special_tokens=False))))
+
+    def count(self, texts_: list[str]) -> list[int]:
+        """Tokens of each text."""
+        if len(self) > REMEMBERED_PARTS:
+            self.clear()
+        split = [_parts(t.split(" ")) for t in texts_]
+        self.learn([p for parts in split for p in parts])
+        found = []
+        for text, parts in zip(texts_, split):
+            counts = list(map(self.__getitem__, parts))
+            if None in counts:  # cut at the spaces that stand alone only
+                parts = _parts(_SINGLE_SPACE.split(text))
+                counts = map(len, self.tokenizer.encode_batch_fast(parts, add_special_tokens=False))
+            found.append(sum(counts))
+        return found
+
+
 def token_counts(docs: DataFrame, tokenizer_file: str, limit: int = LIMIT) -> DataFrame:
     """(doc_id, n_bytes, n_tokens, over_limit) per row; a null text counts as empty.
 
@@ -105,26 +133,18 @@ def token_counts(docs: DataFrame, tokenizer_file: str, limit: int = LIMIT) -> Da
     definition = docs.sparkSession.sparkContext.broadcast(definition_of(tokenizer_file))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, known = tokenizer_of(definition.value), {}
-        for batch in batches:
-            counts, sizes = [], []
-            for value in batch.column(1):
-                text = value.as_py() or ""
-                sizes.append(len(text.encode("utf-8")))
-                if len(text) > CHUNK:
-                    counts.append(count_huge(tokenizer, text))
-                    continue
-                parts = _parts(text)
-                new = list({p for p in parts if p not in known})
-                if new:
-                    if len(known) > REMEMBERED_PARTS:
-                        known.clear()
-                        new = list(set(parts))
-                    known.update(zip(new, map(len, tokenizer.encode_batch_fast(new, add_special_tokens=False))))
-                counts.append(sum(map(known.__getitem__, parts)))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(counts, pa.int64())], ["doc_id", "n_bytes", "n_tokens"]
-            )
+        tokenizer = tokenizer_of(definition.value)
+        known = PartCounts(tokenizer)
+        for whole in batches:
+            for at in range(0, whole.num_rows, TEXTS_AT_ONCE):
+                batch = whole.slice(at, TEXTS_AT_ONCE)
+                values = [t or "" for t in batch.column(1).to_pylist()]
+                short = iter(known.count([t for t in values if len(t) <= CHUNK]))
+                counts = [next(short) if len(t) <= CHUNK else count_huge(tokenizer, t) for t in values]
+                sizes = [len(t.encode("utf-8")) for t in values]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0), pa.array(sizes, pa.int64()), pa.array(counts, pa.int64())], ["doc_id", "n_bytes", "n_tokens"]
+                )
 
     counted = texts(docs).mapInArrow(run, "doc_id bigint, n_bytes bigint, n_tokens bigint")
     return counted.withColumn("over_limit", F.col("n_tokens") > limit)
