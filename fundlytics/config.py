@@ -87,9 +87,5 @@ KYC_STATUSES = ("Verified", "Pending")
 PAYMENT_MODES = ("UPI", "Net Banking", "Mandate", "Cheque")
 CITY_TIERS = ("T30", "B30")
 
-# Largest row count a side may have and still be broadcast to every task.
-# Joins against a larger side fall back to a shuffle join.
-BROADCAST_MAX_ROWS = 2_000_000
-BROADCAST_MAX_ROWS_CONF = "spark.fundlytics.broadcastMaxRows"
 # Where run jobs write their tables when no folder is passed explicitly.
 OUTPUT_DIR_CONF = "spark.fundlytics.outputDir"

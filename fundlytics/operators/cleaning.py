@@ -30,7 +30,6 @@ from fundlytics.functions import (
     safe_div,
     strip_ws,
 )
-from fundlytics.functions.joins import bounded_broadcast
 from fundlytics.schemas import PERFORMANCE_TEXT_METRICS, column_names, CLEAN_DDL
 
 
@@ -70,7 +69,7 @@ def known_codes(master: DataFrame, key: str = "amfi_code") -> DataFrame:
 
 def filter_known_keys(df: DataFrame, master: DataFrame, key: str = "amfi_code") -> DataFrame:
     """Keep rows whose key is in the cleaned master (NULL keys are dropped)."""
-    return df.join(bounded_broadcast(known_codes(master, key), source=master), key, "left_semi")
+    return df.join(known_codes(master, key), key, "left_semi")
 
 
 def check_unique_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -2,9 +2,8 @@
 
 Execution shape of the metrics report: the cleaned NAV is already hash
 partitioned by fund and sorted by date (its fill and return windows), the
-fund-to-index map and the index returns are joined by broadcast (both are
-bounded by funds and by indices x calendar days, and checked), and the
-running-max and percentile windows plus the final per-fund aggregate reuse
+fund-to-index map and the index returns are small and left to Spark to
+broadcast by their size, and the running-max and percentile windows plus the final per-fund aggregate reuse
 that same partitioning, so no further NAV shuffle happens.
 """
 
@@ -31,7 +30,6 @@ from fundlytics.config import (
     VAR_CONFIDENCE,
 )
 from fundlytics.functions import round_half_even, safe_div
-from fundlytics.functions.joins import bounded_broadcast
 
 METRIC_COLUMNS = (
     "amfi_code",
@@ -113,11 +111,9 @@ def _fund_series(
     confidence: float,
 ) -> DataFrame:
     """Cleaned NAV rows with the fund's benchmark return, drawdown and VaR attached."""
-    fmap = bounded_broadcast(fund_benchmark_map(master).select("amfi_code", "benchmark_used"), source=master)
-    bret = bounded_broadcast(
-        bench_returns.select(
-            F.col("index_name").alias("benchmark_used"), "date", F.col("return_pct").alias("bench_pct")
-        )
+    fmap = fund_benchmark_map(master).select("amfi_code", "benchmark_used")
+    bret = bench_returns.select(
+        F.col("index_name").alias("benchmark_used"), "date", F.col("return_pct").alias("bench_pct")
     )
     rows = nav.join(fmap, "amfi_code").join(bret, ["benchmark_used", "date"], "left")
     w = Window.partitionBy("amfi_code").orderBy("date")
@@ -504,3 +500,40 @@ def benchmark_tracking_error(
         "pairs",
         F.when(F.col("pairs") >= min_pairs, F.col("sd") * math.sqrt(trading_days)).alias("tracking_error_ann_pct"),
     )
+
+
+def trailing_returns(nav: DataFrame, master: DataFrame, indices: DataFrame, years: Sequence[int] = (1, 3, 5)) -> DataFrame:
+    """Annualised returns to each fund's latest NAV over the last years, and its index's over three.
+
+    A period starts at the latest row on or before the same day ``n`` years
+    earlier.  Funds are reduced to one row with a maximum per period, so no
+    fund's series is sorted.
+    """
+    def at(day, value):
+        return F.max_by(value, F.when(F.col("date") <= day, F.col("date")))
+
+    def growth(end, start, n):
+        return round_half_even((F.pow(safe_div(end, start), F.lit(1.0 / n)) - 1) * 100, 2)
+
+    rows = nav.where(F.col("nav").isNotNull())
+    latest = rows.groupBy("amfi_code").agg(F.max("date").alias("as_of_date"), F.max_by("nav", "date").alias("now"))
+    starts = [at(F.add_months("as_of_date", -12 * n), F.col("nav")).alias(f"nav{n}") for n in years]
+    funds = rows.join(latest, "amfi_code").groupBy("amfi_code", "as_of_date", "now").agg(*starts)
+    funds = funds.join(fund_benchmark_map(master).select("amfi_code", "benchmark_used"), "amfi_code")
+    # One pair of closes per index and end date, of which there are few.
+    ends = funds.select("benchmark_used", "as_of_date").distinct()
+    closes = (
+        ends.join(indices.withColumnRenamed("index_name", "benchmark_used"), "benchmark_used")
+        .groupBy("benchmark_used", "as_of_date")
+        .agg(
+            at(F.col("as_of_date"), F.col("close_value")).alias("close_now"),
+            at(F.add_months("as_of_date", -36), F.col("close_value")).alias("close_then"),
+        )
+    )
+    return funds.join(closes, ["benchmark_used", "as_of_date"], "left").select(
+        "amfi_code",
+        "as_of_date",
+        *[growth(F.col("now"), F.col(f"nav{n}"), n).alias(f"return_{n}yr_pct") for n in years],
+        "benchmark_used",
+        growth(F.col("close_now"), F.col("close_then"), 3).alias("benchmark_3yr_pct"),
+    )

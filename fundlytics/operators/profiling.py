@@ -229,8 +229,8 @@ def histogram(df: DataFrame, column: str, bins: int) -> DataFrame:
     g = F.col("g")
     step_down = (g > 1) & (F.col("x") < edge(g - 1))
     step_up = (g < bins) & (F.col("x") >= edge(g))
-    exact = F.when(step_down, g - 1).when(step_up, g + 1).otherwise(g)
-    binned = vals.select("x", F.when(hi == lo, F.lit(1)).otherwise(guess).alias("g"))
+    exact = F.when(hi == lo, 1).when(step_down, g - 1).when(step_up, g + 1).otherwise(g)
+    binned = vals.select("x", guess.alias("g"))
     binned = binned.select(exact.alias("bin"))
     counts = binned.groupBy("bin").agg(F.count(F.lit(1)).alias("count"))
     frame = vals.agg(F.count("x").alias("n")).where(F.col("n") > 0)

@@ -10,10 +10,10 @@ zero) is used here; NULL group keys form their own group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fundlytics.functions import round_half_up
+from fundlytics.functions import nan_to_null, round_half_up, safe_div
 
 CRORE = 1e7
 
@@ -123,3 +123,25 @@ def sector_exposure(holdings: DataFrame) -> DataFrame:
         )
         .orderBy(F.col("total_weight_pct").desc(), F.col("sector").asc_nulls_first())
     )
+
+
+def fund_house_market_share(aum: DataFrame) -> DataFrame:
+    """Each fund house's share of all houses' AUM per reported date, and its change.
+
+    The change is against the latest earlier date on which any house reports;
+    a house that did not report then has none.
+    """
+    value = nan_to_null("aum_crore")
+    totals = aum.groupBy("date").agg(F.sum(value).alias("total"))
+    dates = totals.select("date", F.lag("date").over(Window.orderBy("date")).alias("earlier"), "total")
+    shares = aum.join(dates, "date").select(
+        "date", "fund_house", "aum_crore", "earlier", safe_div(value * 100.0, F.col("total")).alias("share_pct")
+    )
+    before = shares.select(F.col("date").alias("earlier"), "fund_house", F.col("share_pct").alias("share_before"))
+    return shares.join(before, ["earlier", "fund_house"], "left").select(
+        "date",
+        "fund_house",
+        "aum_crore",
+        "share_pct",
+        (F.col("share_pct") - F.col("share_before")).alias("share_change_pct_points"),
+    )

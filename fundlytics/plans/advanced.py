@@ -43,7 +43,7 @@ def fund_house_flows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_investors_by_state_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketch-based distinct investor count per state (exact for small states)."""
-    return I.distinct_investors_by_state_approx(FundData(spark, data_dir).investor_transactions)
+    return I.distinct_investors_by_state(FundData(spark, data_dir).investor_transactions)
 
 
 def fund_flow_trend(spark: SparkSession, data_dir: str) -> DataFrame:

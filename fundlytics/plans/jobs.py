@@ -8,6 +8,7 @@ lineage between stages.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -189,7 +190,9 @@ def run_eda(spark: SparkSession, data: FundData, out_dir: str) -> DataFrame:
 
 
 def _job_dir(spark: SparkSession, data_dir: str, job: str) -> str:
-    tag = os.path.basename(os.path.normpath(data_dir)) or "data"
+    """A job's output folder, named for the whole input path, so that no two inputs share one."""
+    full = os.path.normpath(data_dir)
+    tag = f"{os.path.basename(full) or 'data'}-{hashlib.sha256(full.encode()).hexdigest()[:12]}"
     return os.path.join(output_root(spark), tag, job)
 
 

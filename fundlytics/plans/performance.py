@@ -96,3 +96,9 @@ def benchmark_tracking_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """Annualised tracking error of each fund against its benchmark index."""
     d = FundData(spark, data_dir)
     return M.benchmark_tracking_error(d.fund_master, d.nav_history, d.benchmark_returns)
+
+
+def trailing_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-, three- and five-year returns of every fund to its latest NAV, beside its index's."""
+    d = FundData(spark, data_dir)
+    return M.trailing_returns(d.nav_history, d.fund_master, d.benchmark_indices)

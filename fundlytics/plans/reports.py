@@ -56,3 +56,8 @@ def top_fund_houses_latest_aum(spark: SparkSession, data_dir: str) -> DataFrame:
 def sector_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total holding weight (2 dp) and number of holding funds per sector, largest first."""
     return R.sector_exposure(FundData(spark, data_dir).portfolio_holdings)
+
+
+def fund_house_market_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each fund house's share of industry AUM per reported date, with its change."""
+    return R.fund_house_market_share(FundData(spark, data_dir).aum_by_fund_house)

@@ -17,19 +17,18 @@ def table_path(data_dir: str, name: str) -> str:
 def conform(df: DataFrame, name: str) -> DataFrame:
     """Select the raw table's columns in schema order with their fixed types.
 
-    Columns missing from the input are added as NULL, so a feed that drops an
-    optional column still yields the fixed schema.
+    A feed without one of the columns is refused: reading it as NULL would
+    silently remove rows in cleaning.
     """
     cols = []
-    present = set(df.columns)
+    missing = [c for c in raw_schema(name).names if c not in df.columns]
+    if missing:
+        raise ValueError(f"{name} lacks the columns {', '.join(missing)}")
     for field in raw_schema(name).fields:
-        if field.name in present:
-            c = F.col(field.name)
-            if df.schema[field.name].dataType != field.dataType:
-                c = c.try_cast(field.dataType)
-            cols.append(c.alias(field.name))
-        else:
-            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
+        c = F.col(field.name)
+        if df.schema[field.name].dataType != field.dataType:
+            c = c.try_cast(field.dataType)
+        cols.append(c.alias(field.name))
     return df.select(*cols)
 
 

@@ -9,13 +9,11 @@ are kept, both partitioned by a fund bucket (``pmod(amfi_code, buckets)``):
 * ``cleaned`` - the cleaned NAV table, recomputed by the batch cleaner for
   every bucket the micro-batch touched.
 
-Each micro-batch rewrites only the buckets it touches (dynamic partition
-overwrite).  The merge keeps the minimum line_no, so replaying a batch after a
-failure leaves both tables unchanged; the stream's checkpoint records which
-files were consumed, so a restart resumes without loss or duplication.  The
-rewritten buckets are first materialised (checkpoint folder, or a staging
-table in the work folder) so a bucket is never overwritten by a plan that
-still reads it.
+Each micro-batch replaces only the buckets it touches, and readers see a bucket
+once it is complete (see ``parts``).  The merge keeps the minimum line_no, so
+repeating a batch after a failure leaves both tables unchanged; the stream's
+checkpoint records which files were consumed, so a restart resumes without
+loss or duplication.
 """
 
 from __future__ import annotations
@@ -27,27 +25,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fundlytics.functions import nan_to_null
-from fundlytics.functions.lineage import cut_lineage
 from fundlytics.operators import cleaning as C
-from fundlytics.schemas import raw_schema
-from fundlytics.sources.storage import table_exists
+from fundlytics.schemas import clean_schema, raw_schema
+from fundlytics.streaming.parts import PART, read_parts, replace_parts, restaged
 
-BUCKET = "fund_bucket"
-STATE_COLUMNS = ["amfi_code", "date", "nav", "line_no"]
 CLEAN_COLUMNS = ["amfi_code", "date", "nav", "daily_return_pct"]
 
 
-def _bucketed(df: DataFrame, buckets: int) -> DataFrame:
-    return df.withColumn(BUCKET, F.pmod(F.col("amfi_code"), F.lit(buckets)).cast("int"))
-
-
-def _overwrite_buckets(df: DataFrame, path: str) -> None:
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(path)
-    )
+def _bucket(buckets: int):
+    return F.pmod(F.col("amfi_code"), F.lit(buckets)).cast("string")
 
 
 def merge_nav_batch(
@@ -55,20 +41,17 @@ def merge_nav_batch(
 ) -> None:
     """Fold one micro-batch of raw NAV rows into the state and cleaned tables."""
     known = C.filter_known_keys(batch.where(F.col("date").isNotNull()), master)
-    rows = _bucketed(known.select("amfi_code", "date", nan_to_null("nav").alias("nav"), "line_no"), buckets)
-    touched = rows.select(BUCKET).distinct()
-    if table_exists(spark, state_path):
-        old = spark.read.parquet(state_path).join(F.broadcast(touched), BUCKET, "left_semi")
-        rows = rows.unionByName(old.select(*STATE_COLUMNS, BUCKET))
-    staging = os.path.join(os.path.dirname(state_path), "staging")
-    state = cut_lineage(C.dedup_keep_first(rows, ["amfi_code", "date"], "line_no"), staging)
-    if state.isEmpty():
-        return
-    _overwrite_buckets(state, state_path)
+    rows = known.select("amfi_code", "date", nan_to_null("nav").alias("nav"), "line_no", _bucket(buckets).alias(PART))
+    touched = rows.select(PART).distinct()
+    old = read_parts(spark, state_path, rows.drop(PART).schema).join(touched, PART, "left_semi")
+    merged = C.dedup_keep_first(rows.unionByName(old), ["amfi_code", "date"], "line_no")
+    state = restaged(merged, os.path.join(os.path.dirname(state_path), "staging"))
+    parts = state.select(PART).distinct()
+    replace_parts(state, parts, state_path)
     good = state.where(F.col("nav") > 0).select("amfi_code", "date", "nav")
     filled = C.fill_business_days(good, "amfi_code", "date", "nav")
-    cleaned = _bucketed(C.daily_returns(filled, "amfi_code", "date", "nav"), buckets)
-    _overwrite_buckets(cleaned, cleaned_path)
+    cleaned = C.daily_returns(filled, "amfi_code", "date", "nav").select(*CLEAN_COLUMNS, _bucket(buckets).alias(PART))
+    replace_parts(cleaned, parts, cleaned_path)
 
 
 def start_nav_ingest(
@@ -102,4 +85,4 @@ def start_nav_ingest(
 
 def read_cleaned_nav(spark: SparkSession, work_dir: str) -> DataFrame:
     """The cleaned NAV table kept current by the stream."""
-    return spark.read.parquet(os.path.join(work_dir, "cleaned")).select(*CLEAN_COLUMNS)
+    return read_parts(spark, os.path.join(work_dir, "cleaned"), clean_schema("nav_history")).select(*CLEAN_COLUMNS)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fundlytics.operators import cleaning as C
 from fundlytics.schemas import RAW_DDL
 from fundlytics.sources.tables import read_raw
-from fundlytics.streaming import nav, transactions, upsert
+from fundlytics.streaming import nav, parts, transactions, upsert
 
 from tests.conftest import data_dir
 from tests.helpers import assert_same_rows
@@ -65,8 +65,34 @@ def test_nav_batch_merge_is_idempotent(spark, scratch):
     state, cleaned = os.path.join(scratch, "state"), os.path.join(scratch, "cleaned")
     for _ in range(2):
         nav.merge_nav_batch(spark, feed, master, state, cleaned, 4)
-    got = spark.read.parquet(cleaned).select("amfi_code", "date", "nav", "daily_return_pct").collect()
-    assert_same_rows(got, C.clean_nav_history(feed, master).collect())
+    assert_same_rows(nav.read_cleaned_nav(spark, scratch).collect(), C.clean_nav_history(feed, master).collect())
+
+
+def test_nav_day_goes_when_its_first_copy_arrives_late_and_bad(spark, scratch):
+    master = _master(spark)
+    code = master.first().amfi_code
+    state, cleaned = os.path.join(scratch, "state"), os.path.join(scratch, "cleaned")
+    day = dt.date(2024, 3, 5)
+    for line_no, value in ((50, 12.5), (10, 0.0)):
+        batch = spark.createDataFrame([(code, day, value, line_no)], "amfi_code bigint, date date, nav double, line_no bigint")
+        nav.merge_nav_batch(spark, batch, master, state, cleaned, 4)
+        assert nav.read_cleaned_nav(spark, scratch).count() == (value > 0)
+
+
+def test_parts_stay_as_they_were_until_a_write_is_complete(spark, scratch):
+    schema = "v bigint"
+    rows = lambda *v: spark.createDataFrame([(x, "a") for x in v], f"{schema}, _part string")
+    touched = rows(0).select("_part")
+    parts.replace_parts(rows(1, 2), touched, scratch)
+    slots = sorted(os.listdir(os.path.join(scratch, "slots")))
+    parts.replace_parts(rows(3), touched, scratch)
+    read = lambda: sorted(r.v for r in parts.read_parts(spark, scratch, spark.createDataFrame([], schema).schema).collect())
+    assert read() == [3]
+    # Without its switch file the second write was never finished.
+    for name in set(os.listdir(os.path.join(scratch, "slots"))) - set(slots):
+        os.remove(os.path.join(scratch, "slots", name))
+    spark.catalog.refreshByPath(scratch)
+    assert read() == [1, 2]
 
 
 def _odd_transactions(spark):

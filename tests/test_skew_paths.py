@@ -5,7 +5,6 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from fundlytics.functions.joins import bounded_broadcast
 from fundlytics.functions.quantiles import exact_quantiles
 from fundlytics.operators.quality import repeat_copies
 
@@ -29,14 +28,3 @@ def test_repeat_copies_spreads_large_groups(spark):
     out = repeat_copies(groups, "n", chunk=3)
     counts = {r.k: r["count"] for r in out.groupBy("k").count().collect()}
     assert counts == {"x": 10, "y": 1}
-
-
-def test_bounded_broadcast_hints_only_within_the_limit(spark):
-    big = spark.range(100).withColumnRenamed("id", "k")
-    over = spark.range(5).withColumnRenamed("id", "k")
-    under = spark.range(5).withColumnRenamed("id", "k")
-    unhinted = big.join(bounded_broadcast(over, max_rows=3), "k", "left_semi")
-    hinted = big.join(bounded_broadcast(under, max_rows=10), "k", "left_semi")
-    assert unhinted.count() == hinted.count() == 5
-    assert "broadcast" not in unhinted._jdf.queryExecution().analyzed().toString().lower()
-    assert "broadcast" in hinted._jdf.queryExecution().analyzed().toString().lower()
