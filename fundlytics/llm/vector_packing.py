@@ -16,6 +16,7 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,7 @@ from fundlytics.llm.tokenizing import definition_of, tokenizer_of
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
 # Words whose ids a Python worker remembers before it starts afresh.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -94,13 +95,19 @@ def best_fit(histogram: dict[int, int], capacity: Capacity = Capacity()) -> list
     return places
 
 
+@cache
+def _known_words(definition: str) -> dict[bytes, bytes]:
+    """The remembered ids of words; a Python worker keeps them from one task to the next."""
+    return {}
+
+
 def _ids_of_words(definition: str):
     """A function from a text's bytes to its token ids as packed unsigned 32-bit integers.
 
     The tokenizer drops white space and never merges across it, so each word
     can be tokenized once and remembered.
     """
-    tokenizer, known = tokenizer_of(definition), {}
+    tokenizer, known = tokenizer_of(definition), _known_words(definition)
 
     def ids(values: list[bytes]) -> Iterator[bytes]:
         for value in values:
