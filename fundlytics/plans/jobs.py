@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,10 +21,12 @@ from fundlytics.operators import investors as I
 from fundlytics.operators import metrics as M
 from fundlytics.operators import portfolio as P
 from fundlytics.operators import profiling as E
+from fundlytics.operators import quality as Q
 from fundlytics.plans.context import CleanedTables, FundData
 from fundlytics.schemas import TABLE_NAMES, clean_schema
 from fundlytics.sources import warehouse as W
-from fundlytics.sources.storage import log, output_root, read_table, write_all, write_outputs, write_table
+from fundlytics.sources.csv import export_all
+from fundlytics.sources.storage import count_rows, log, output_root, read_table, write_all, write_outputs, write_table
 from fundlytics.sources.tables import table_path
 
 # Sort keys of the cleaned tables inside their files.
@@ -35,14 +38,32 @@ CLEAN_SORT = {
     "scheme_performance": ["amfi_code"],
     "benchmark_indices": ["index_name", "date"],
 }
-
-
-def run_etl(spark: SparkSession, raw_dir: str, out_dir: str) -> DataFrame:
-    """Read the ten raw tables, clean each, write them, and report their row counts.
+# Feeds whose removed rows are kept, with what finds them.
+REJECTS = {"investor_transactions": Q.rejected_transactions, "nav_history": Q.rejected_nav_rows}
+# What the metrics and the advanced job read.
+PERFORMANCE_TABLES = ("fund_master", "nav_history", "scheme_performance", "benchmark_indices")
+ADVANCED_TABLES = ("fund_master", "nav_history", "scheme_performance", "investor_transactions", "portfolio_holdings")
+
+
+def run_etl(
+    spark: SparkSession,
+    raw_dir: str,
+    out_dir: str,
+    *,
+    tables: Sequence[str] = TABLE_NAMES,
+    quarantine: bool = True,
+    csv: bool = False,
+) -> DataFrame:
+    """Clean the raw tables, write them, and report their row counts.
 
     The master is cleaned and written first; the written master is then the
-    known-fund set of every fund-linked table.
+    known-fund set of every fund-linked table.  ``tables`` restricts the job to
+    some tables (the master is always among them).  With ``quarantine``, the
+    transactions and NAV rows that cleaning removes are written beside the
+    cleaned tables, under ``rejected``; with ``csv``, each cleaned table is
+    also exported as header CSV, under ``csv``.
     """
+    names = [name for name in TABLE_NAMES if name == "fund_master" or name in tables]
     data = FundData(spark, raw_dir)
     master_path = table_path(out_dir, "fund_master")
     write_table(data.fund_master, master_path, CLEAN_SORT["fund_master"])
@@ -52,29 +73,26 @@ def run_etl(spark: SparkSession, raw_dir: str, out_dir: str) -> DataFrame:
         raise ValueError(f"cleaned fund master has {repeated} repeated amfi_code values")
     data.__dict__["fund_master"] = master
 
-    sip_nulls = C.null_growth_count(data.monthly_sip_inflows).first()[0]
-    log.info("monthly_sip_inflows: %d rows with null yoy_growth_pct", sip_nulls)
-    out_of_range = C.expense_out_of_range(data.scheme_performance).count()
-    if out_of_range:
-        log.warning(
-            "scheme_performance: %d expense ratios outside %.1f-%.1f", out_of_range, EXPENSE_RATIO_MIN, EXPENSE_RATIO_MAX
-        )
-
-    write_all(
-        {f"{name}.parquet": (data.cleaned(name), CLEAN_SORT.get(name)) for name in TABLE_NAMES if name != "fund_master"},
-        out_dir,
-    )
-    counts = []
-    for name in TABLE_NAMES:
-        path = table_path(out_dir, name)
-        counts.append(
-            read_table(spark, path, clean_schema(name)).groupBy().count().select(
-                F.lit(name).alias("table_name"), F.col("count").alias("rows")
+    if "monthly_sip_inflows" in names:
+        sip_nulls = C.null_growth_count(data.monthly_sip_inflows).first()[0]
+        log.info("monthly_sip_inflows: %d rows with null yoy_growth_pct", sip_nulls)
+    if "scheme_performance" in names:
+        out_of_range = C.expense_out_of_range(data.scheme_performance).count()
+        if out_of_range:
+            log.warning(
+                "scheme_performance: %d expense ratios outside %.1f-%.1f", out_of_range, EXPENSE_RATIO_MIN, EXPENSE_RATIO_MAX
             )
-        )
-    result = counts[0]
-    for c in counts[1:]:
-        result = result.unionByName(c)
+
+    writes = {f"{name}.parquet": (data.cleaned(name), CLEAN_SORT.get(name)) for name in names if name != "fund_master"}
+    if quarantine:
+        for name, rejects in REJECTS.items():
+            if name in names:
+                writes[os.path.join("rejected", f"{name}.parquet")] = (rejects(data.raw(name), master), None)
+    write_all(writes, out_dir)
+    cleaned = {name: read_table(spark, table_path(out_dir, name), clean_schema(name)) for name in names}
+    if csv:
+        export_all(cleaned, os.path.join(out_dir, "csv"))
+    result = count_rows(cleaned, "table_name")
     for row in result.collect():
         log.info("cleaned %s: %d rows", row.table_name, row.rows)
     return result
@@ -111,27 +129,33 @@ def run_performance(spark: SparkSession, data: FundData, out_dir: str) -> DataFr
     return head.unionByName(rest)
 
 
-def run_warehouse_load(spark: SparkSession, cleaned_dir: str, location: str) -> DataFrame:
-    return W.load_warehouse(spark, CleanedTables(spark, cleaned_dir).all_cleaned(), location)
+def run_warehouse_load(
+    spark: SparkSession, cleaned_dir: str, location: str, tables: Sequence[str] = TABLE_NAMES
+) -> DataFrame:
+    data = CleanedTables(spark, cleaned_dir)
+    return W.load_warehouse(spark, {name: data.cleaned(name) for name in tables}, location)
 
 
 class WarehouseTables(FundData):
     """Cleaned-table view of a loaded warehouse (warehouse names mapped back)."""
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, tables: Sequence[str] = TABLE_NAMES):
         super().__init__(spark, location)
-        tables = W.warehouse_tables(spark, location)
-        for name in TABLE_NAMES:
+        stored = W.warehouse_tables(spark, location, tables)
+        for name in tables:
             target, renames = W.WAREHOUSE_TABLES[name]
-            df = tables[target]
+            df = stored[target]
             for old, new in renames.items():
                 df = df.withColumnRenamed(new, old)
             self.__dict__[name] = df
 
 
-def run_advanced(spark: SparkSession, location: str, out_dir: str) -> DataFrame:
-    """Six analyses over the warehouse; fails before writing anything if it is missing."""
-    data = WarehouseTables(spark, location)
+def run_advanced(spark: SparkSession, location: str, out_dir: str, *, csv: bool = False) -> DataFrame:
+    """Six analyses over the warehouse; fails before writing anything if a table they read is missing.
+
+    With ``csv``, each report is also exported as header CSV, under ``csv``.
+    """
+    data = WarehouseTables(spark, location, ADVANCED_TABLES)
     tx = data.investor_transactions
     continuity_path = os.path.join(out_dir, "sip_continuity")
     outputs = {
@@ -148,6 +172,9 @@ def run_advanced(spark: SparkSession, location: str, out_dir: str) -> DataFrame:
     pct = read_table(spark, os.path.join(out_dir, "sip_at_risk_rate")).first()
     if pct is not None:
         log.info("SIP investors at risk: %.1f%%", pct.at_risk_pct)
+    if csv:
+        names = [*outputs, "sip_at_risk_rate"]
+        export_all({name: read_table(spark, os.path.join(out_dir, name)) for name in names}, os.path.join(out_dir, "csv"))
     return written.unionByName(rate)
 
 
@@ -203,9 +230,8 @@ def etl_run_all(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean, then fully refresh the ten warehouse tables; rows loaded per table."""
-    cleaned_dir = _job_dir(spark, data_dir, "cleaned")
-    run_etl(spark, data_dir, cleaned_dir)
-    return run_warehouse_load(spark, cleaned_dir, _job_dir(spark, data_dir, "warehouse"))
+    location = _job_dir(spark, data_dir, "warehouse")
+    return run_warehouse_load(spark, _cleaned(spark, data_dir, "warehouse-load"), location)
 
 
 DEFAULT_WAREHOUSE_QUERY = """
@@ -226,25 +252,26 @@ def warehouse_sql(spark: SparkSession, data_dir: str, query: str = DEFAULT_WAREH
     return W.warehouse_sql(spark, query, tables)
 
 
-def _cleaned(spark: SparkSession, data_dir: str) -> CleanedTables:
-    """Clean the raw folder once into the job area and read the stored tables back."""
-    cleaned_dir = _job_dir(spark, data_dir, "cleaned")
-    run_etl(spark, data_dir, cleaned_dir)
-    return CleanedTables(spark, cleaned_dir)
+def _cleaned(spark: SparkSession, data_dir: str, job: str, tables: Sequence[str] = TABLE_NAMES) -> str:
+    """Clean the tables that a job reads into the job's own area; the folder they are in."""
+    cleaned_dir = _job_dir(spark, data_dir, os.path.join(job, "cleaned"))
+    run_etl(spark, data_dir, cleaned_dir, tables=tables, quarantine=False)
+    return cleaned_dir
 
 
 def performance_analytics_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Metrics job on freshly cleaned tables: metrics report, scorecard and chart tables; rows per output."""
-    return run_performance(spark, _cleaned(spark, data_dir), _job_dir(spark, data_dir, "performance"))
+    cleaned = CleanedTables(spark, _cleaned(spark, data_dir, "performance", PERFORMANCE_TABLES))
+    return run_performance(spark, cleaned, _job_dir(spark, data_dir, "performance"))
 
 
 def advanced_analytics_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Advanced job over a freshly loaded warehouse; rows per output."""
-    location = _job_dir(spark, data_dir, "warehouse")
-    warehouse_load(spark, data_dir)
+    """Advanced job over a warehouse freshly loaded with the tables it reads; rows per output."""
+    location = _job_dir(spark, data_dir, os.path.join("advanced", "warehouse"))
+    run_warehouse_load(spark, _cleaned(spark, data_dir, "advanced", ADVANCED_TABLES), location, ADVANCED_TABLES)
     return run_advanced(spark, location, _job_dir(spark, data_dir, "advanced"))
 
 
 def eda_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exploratory job: profiles and summary tables of every cleaned table; rows per output."""
-    return run_eda(spark, _cleaned(spark, data_dir), _job_dir(spark, data_dir, "eda"))
+    return run_eda(spark, CleanedTables(spark, _cleaned(spark, data_dir, "eda")), _job_dir(spark, data_dir, "eda"))

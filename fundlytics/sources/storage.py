@@ -5,8 +5,10 @@ from __future__ import annotations
 import logging
 import os
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.errors import AnalysisException
 
@@ -84,14 +86,12 @@ def write_outputs(
     what is on storage.
     """
     write_all({name: (df, None) for name, df in outputs.items()}, out_dir, parallel)
+    return count_rows({name: read_table(spark, os.path.join(out_dir, name), df.schema) for name, df in outputs.items()}, label)
+
+
+def count_rows(tables: dict[str, DataFrame], label: str) -> DataFrame:
+    """(label, rows) per named table."""
     counts = [
-        read_table(spark, os.path.join(out_dir, name), df.schema)
-        .groupBy()
-        .count()
-        .selectExpr(f"'{name}' AS {label}", "count AS rows")
-        for name, df in outputs.items()
+        df.groupBy().count().select(F.lit(name).alias(label), F.col("count").alias("rows")) for name, df in tables.items()
     ]
-    result = counts[0]
-    for c in counts[1:]:
-        result = result.unionByName(c)
-    return result
+    return reduce(DataFrame.unionByName, counts)

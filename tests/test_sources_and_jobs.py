@@ -11,7 +11,7 @@ from fundlytics.plans import jobs
 from fundlytics.plans.context import FundData
 from fundlytics.schemas import TABLE_NAMES
 from fundlytics.sources import warehouse as W
-from fundlytics.sources.csv import read_csv_table
+from fundlytics.sources.csv import CSV_OPTIONS, read_csv_table
 
 from tests.conftest import data_dir
 from tests.helpers import assert_same_rows
@@ -92,3 +92,29 @@ def test_performance_job_with_no_qualifying_fund_writes_empty_outputs(spark, scr
     outputs = {r.output_name: r.rows for r in jobs.run_performance(spark, data, scratch).collect()}
     assert outputs["fund_metrics_report"] == 0 and outputs["fund_scorecard"] == 0
     assert outputs["performance_summary"] == 1
+
+
+def test_cleaning_job_keeps_rejected_rows_and_exports_csv(spark, scratch):
+    src = data_dir("odd")
+    for _ in range(2):  # a rerun replaces the rejected rows
+        jobs.run_etl(spark, src, scratch, tables=["investor_transactions", "nav_history"], csv=True)
+    assert not os.path.exists(os.path.join(scratch, "portfolio_holdings.parquet"))
+    stored = lambda *path: spark.read.parquet(os.path.join(scratch, *path))
+    raw = FundData(spark, src).raw
+    kept, rejected = stored("investor_transactions.parquet"), stored("rejected", "investor_transactions.parquet")
+    assert rejected.count() > 0 and kept.count() + rejected.count() == raw("investor_transactions").count()
+    bad_nav = stored("rejected", "nav_history.parquet")
+    assert bad_nav.count() > 0 and bad_nav.join(raw("nav_history"), "line_no", "left_anti").count() == 0
+    master = stored("fund_master.parquet")
+    exported = spark.read.options(**CSV_OPTIONS).schema(master.schema).csv(os.path.join(scratch, "csv", "fund_master"))
+    assert_same_rows(exported.collect(), master.collect())
+
+
+def test_advanced_job_exports_its_reports(spark, scratch):
+    cleaned_dir, wh, adv = (os.path.join(scratch, x) for x in ("cleaned", "warehouse", "advanced"))
+    jobs.run_etl(spark, data_dir("odd"), cleaned_dir, tables=jobs.ADVANCED_TABLES, quarantine=False)
+    assert not os.path.exists(os.path.join(cleaned_dir, "rejected"))
+    jobs.run_warehouse_load(spark, cleaned_dir, wh, jobs.ADVANCED_TABLES)
+    rows = {r.output_name: r.rows for r in jobs.run_advanced(spark, wh, adv, csv=True).collect()}
+    for name, n in rows.items():
+        assert spark.read.options(**CSV_OPTIONS).csv(os.path.join(adv, "csv", name)).count() == n
