@@ -92,11 +92,14 @@ def learn_profiles(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANG
 
     About ``texts_per_language`` texts of each language are used, all of them
     if it has fewer; a hash of the doc_id chooses.  Each task sends one partial
-    bundle per language.
+    bundle per language.  The driver holds a profile for each language anyway,
+    so it also takes their sizes and hands them to every task: only the texts
+    chosen are moved.
     """
     known = labelled.where("lang IS NOT NULL AND text IS NOT NULL")
-    sizes = known.groupBy("lang").agg(F.count("*").alias("n"))
-    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) .cast("double") * F.col("n") < float(texts_per_language << 40)
+    counted = known.groupBy("lang").agg(F.count("*").alias("n"))
+    sizes = F.broadcast(labelled.sparkSession.createDataFrame(counted.collect(), counted.schema))
+    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)).cast("double") * F.col("n") < float(texts_per_language << 40)
     chosen = (
         known.join(sizes, "lang")
         .where(drawn)
