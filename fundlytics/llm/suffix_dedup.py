@@ -222,8 +222,8 @@ def without_repeated_bytes(docs: DataFrame) -> DataFrame:
     """Per row: doc_id, n_bytes, n_removed, n_spans (maximal removed runs), kept_sha256 and ``removed``, the runs.
 
     Positions are bytes of the text in UTF-8.  A null text counts as empty;
-    repeated rows with one doc_id are one place and lose the same bytes; an
-    empty table gives no rows.
+    repeated rows with one doc_id are one place and lose the same bytes, as far
+    as their texts reach; an empty table gives no rows.
     """
     stretches = repeated_stretches(docs).groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("s"))
 
@@ -236,7 +236,9 @@ def without_repeated_bytes(docs: DataFrame) -> DataFrame:
                     start, end = (spans.values.field(i).to_numpy(zero_copy_only=False) for i in (0, 1))
                     reach = np.maximum.accumulate(end)
                     cut = np.append(0, np.flatnonzero(start[1:] > reach[:-1]) + 1)
-                    runs = list(zip(start[cut].tolist(), reach[np.append(cut[1:], len(end)) - 1].tolist()))
+                    runs = zip(start[cut].tolist(), reach[np.append(cut[1:], len(end)) - 1].tolist())
+                    # Another text under the same doc_id may be longer than this one.
+                    runs = [(a, min(b, len(text))) for a, b in runs if a < len(text)]
                 digest, at = hashlib.sha256(), 0
                 for a, b in runs:
                     digest.update(text[at:a])
