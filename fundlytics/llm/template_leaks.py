@@ -14,13 +14,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundlytics.llm.frames import shifted, words_of
+from fundlytics.llm.frames import WORD_BREAKS, shifted, words_of
 
 WINDOW = 8
 # Windows of a benchmark item that a document must match in one alignment;
 # all of them if the item has fewer.
 MIN_WINDOWS = 6
-# A window with more placeholders than this says too little to be matched.
+# A window with more placeholders than this says too little: it is matched with their values.
 MAX_PLACEHOLDERS = 4
 # Removed before words are compared.
 PUNCTUATION = ".,;:!?\"'`()[]{}*#$&|<>=+~^_/\\-\u2013\u2014\u2018\u2019\u201c\u201d\u00ab\u00bb\u00bf\u00a1\u2026%"
@@ -54,17 +54,17 @@ def template_words(text: Column, values: bool = False) -> Column:
     return words_of(F.translate(measured, PUNCTUATION, ""))
 
 
-def _with_windows(frame: DataFrame) -> DataFrame:
-    """Replace the column ``words`` by ``w``: a hash of each eight words, built from those of 1, 2 and 4.
+def _with_windows(frame: DataFrame, words: str) -> DataFrame:
+    """Replace the column ``words`` by a hash of each eight words, built from those of 1, 2 and 4.
 
-    Explode ``w`` with an outer generator: for an inner one Spark adds a filter
+    Explode it with an outer generator: for an inner one Spark adds a filter
     on its size below these steps, which computes them many times over.
     """
-    frame = frame.withColumn("w", F.transform("words", lambda w: F.xxhash64(w))).drop("words")
+    frame = frame.withColumn(words, F.transform(words, lambda w: F.xxhash64(w)))
     for step in (1, 2, 4):
-        left = F.size("w") - step
+        left = F.size(words) - step
         frame = frame.withColumn(
-            "w", F.zip_with(shifted(F.col("w"), 0, left), shifted(F.col("w"), step, left), lambda a, b: F.xxhash64(a, b))
+            words, F.zip_with(shifted(F.col(words), 0, left), shifted(F.col(words), step, left), lambda a, b: F.xxhash64(a, b))
         )
     return frame
 
@@ -72,7 +72,42 @@ def _with_windows(frame: DataFrame) -> DataFrame:
 def _benchmark_items(benchmark: DataFrame) -> DataFrame:
     """One row per distinct benchmark text with its template; the smallest item_id stands for copies."""
     items = benchmark.where("text IS NOT NULL").groupBy("text").agg(F.min("item_id").alias("item_id"))
-    return items.select("item_id", template_words(F.col("text"), values=True).alias("item_words"))
+    return items.select("item_id", "text", template_words(F.col("text"), values=True).alias("item_words"))
+
+
+def _item_windows(items: DataFrame) -> DataFrame:
+    """(item_id, n_item, item_at, w) of every window, n_item being their number.
+
+    An item's first word starts a sentence there, but perhaps not in a
+    document ("Question: Which ..."), so the first window has two forms.
+    """
+    within = template_words(F.concat(F.lit("x "), F.ltrim("text", F.lit(WORD_BREAKS))), values=True)
+    forms = F.array(F.struct(F.col("item_words").alias("valued")), F.struct(F.slice(within, 2, WINDOW).alias("valued")))
+    frame = items.select("item_id", (F.size("item_words") - WINDOW + 1).alias("n_item"), F.inline(forms))
+    frame = frame.withColumns({"open": F.transform("valued", _plain), "exact": F.col("valued")})
+    frame = _with_windows(_with_windows(frame, "open"), "exact")
+    frame = frame.select("item_id", "n_item", "valued", F.posexplode_outer(F.arrays_zip("open", "exact")).alias("item_at", "both"))
+    slots = F.filter(F.slice("valued", F.col("item_at") + 1, WINDOW), _is_slot)
+    w = F.when(F.size(slots) > MAX_PLACEHOLDERS, F.col("both.exact")).otherwise(F.col("both.open"))
+    return frame.select("item_id", "n_item", "item_at", w.alias("w")).where("w IS NOT NULL").distinct()
+
+
+def _text_windows(texts: DataFrame) -> DataFrame:
+    """(doc_id, text_hash, at, w) of every window; texts with crowded windows also give all windows with values."""
+    frame = texts.withColumn("open", template_words(F.col("text")))
+    frame = frame.withColumn("slots", F.array_compact(F.transform("open", lambda w, i: F.when(_is_slot(w), i))))
+    more = F.size("slots") - MAX_PLACEHOLDERS
+    widths = F.zip_with(shifted(F.col("slots"), 0, more), shifted(F.col("slots"), MAX_PLACEHOLDERS, more), lambda a, b: b - a)
+    crowded = F.exists(widths, lambda width: width < WINDOW)
+    frame = frame.withColumn("exact", F.when(crowded, template_words(F.col("text"), values=True))).drop("text", "slots")
+    frame = _with_windows(_with_windows(frame, "open"), "exact")
+    every = F.concat("open", F.coalesce("exact", F.array().cast("array<bigint>")))
+    frame = frame.select("doc_id", "text_hash", F.size("open").alias("n"), F.posexplode_outer(every).alias("at", "w"))
+    return frame.where("w IS NOT NULL").select("doc_id", "text_hash", (F.col("at") % F.col("n")).alias("at"), "w")
+
+
+def _is_slot(word: Column) -> Column:
+    return word.startswith("\x01")
 
 
 def _plain(word: Column) -> Column:
@@ -93,17 +128,10 @@ def template_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").where("text IS NOT NULL")
     items = _benchmark_items(benchmark)
-    plain = F.transform("item_words", _plain)
-    windows = _with_windows(items.select("item_id", "item_words", plain.alias("words")))
-    windows = windows.select("item_id", "item_words", F.size("w").alias("n_item"), F.posexplode_outer("w").alias("item_at", "w"))
-    slots = F.filter(F.slice("item_words", F.col("item_at") + 1, WINDOW), lambda w: w.startswith("\x01"))
-    windows = windows.where(F.size(slots) <= MAX_PLACEHOLDERS).select("item_id", "n_item", "item_at", "w")
-
-    placed = _with_windows(texts.select("doc_id", "text_hash", template_words(F.col("text")).alias("words")))
-    placed = placed.select("doc_id", "text_hash", F.posexplode_outer("w").alias("at", "w"))
     # One row per alignment of an item with a text; repeated rows of a document are the same alignment.
     aligned = (
-        placed.join(windows, "w")
+        _text_windows(texts)
+        .join(_item_windows(items), "w")
         .groupBy("doc_id", "text_hash", "item_id", "n_item", (F.col("at") - F.col("item_at")).alias("offset"))
         .agg(F.min("item_at").alias("first"), F.max("item_at").alias("last"), F.count_distinct("item_at").alias("n"))
         .where(F.col("n") >= F.least(F.lit(MIN_WINDOWS), F.col("n_item")))
@@ -114,14 +142,14 @@ def template_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         texts.join(aligned, same_text)
         .select(aligned["*"], template_words(texts.text, values=True).alias("doc_words"))
         .dropDuplicates(["doc_id", "text_hash", "item_id", "offset"])
-        .join(items, "item_id")
+        .join(items.drop("text"), "item_id")
         .withColumn(
             "slots",
             F.array_compact(
                 F.zip_with(
                     F.slice("item_words", F.col("first") + 1, length),
                     F.slice("doc_words", F.col("first") + F.col("offset") + 1, length),
-                    lambda a, b: F.when(a.startswith("\x01") & (_plain(a) == _plain(b)), F.struct(a.alias("a"), b.alias("b"))),
+                    lambda a, b: F.when(_is_slot(a) & (_plain(a) == _plain(b)), F.struct(a.alias("a"), b.alias("b"))),
                 )
             ),
         )
