@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fundlytics.operators import fund_pairs, holding_returns
 from fundlytics.operators import investors as I
 from fundlytics.operators import portfolio as P
 from fundlytics.plans.context import FundData
@@ -54,3 +55,25 @@ def fund_flow_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def sip_lapse_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Qualifying SIP investors and the share at risk, per cohort year."""
     return I.sip_lapse_by_cohort(FundData(spark, data_dir).investor_transactions)
+
+
+def sip_investor_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each investor's SIP instalments in a fund are worth, and their money-weighted yearly return."""
+    d = FundData(spark, data_dir)
+    return holding_returns.sip_investor_returns(d.investor_transactions, d.nav_history)
+
+
+def capital_gains_statement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Realised gain of every redemption, matched first-in first-out to the purchases it sells."""
+    d = FundData(spark, data_dir)
+    return holding_returns.capital_gains(d.investor_transactions, d.nav_history)
+
+
+def fund_return_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlation of daily returns between every two funds."""
+    return fund_pairs.fund_return_correlation(FundData(spark, data_dir).nav_history)
+
+
+def fund_portfolio_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of their portfolios every two funds have in common."""
+    return fund_pairs.fund_portfolio_overlap(FundData(spark, data_dir).portfolio_holdings)

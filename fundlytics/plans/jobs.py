@@ -211,6 +211,27 @@ def run_eda(spark: SparkSession, data: FundData, out_dir: str) -> DataFrame:
     return write_outputs(spark, eda_outputs(data), out_dir, "output_name")
 
 
+def run_csv_export(spark: SparkSession, data: FundData, out_dir: str) -> DataFrame:
+    """Write every cleaned table and six reports as header CSV, under ``csv``; rows per export.
+
+    The reports are stored as tables first, so each is computed once for its
+    export and its count.
+    """
+    reports = {
+        "computed_performance_metrics": data.fund_metrics,
+        "fund_scorecard": data.fund_scorecard,
+        "var_cvar_report": M.var_cvar_report(data.nav_history),
+        "cohort_analysis": I.investor_cohorts(data.investor_transactions),
+        "sip_continuity": I.sip_continuity(data.investor_transactions),
+        "sector_hhi": P.sector_hhi(data.portfolio_holdings),
+    }
+    write_all({name: (df, None) for name, df in reports.items()}, out_dir)
+    exports = {f"clean_{name}": df for name, df in data.all_cleaned().items()}
+    exports |= {name: read_table(spark, os.path.join(out_dir, name), df.schema) for name, df in reports.items()}
+    export_all(exports, os.path.join(out_dir, "csv"))
+    return count_rows(exports, "export_name")
+
+
 # --------------------------------------------------------------------------
 # Queries over a folder of raw feeds (outputs go under the shared output root)
 # --------------------------------------------------------------------------
@@ -275,3 +296,8 @@ def advanced_analytics_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def eda_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exploratory job: profiles and summary tables of every cleaned table; rows per output."""
     return run_eda(spark, CleanedTables(spark, _cleaned(spark, data_dir, "eda")), _job_dir(spark, data_dir, "eda"))
+
+
+def csv_export_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export job: every cleaned table and six reports as header CSV for spreadsheets and dashboards; rows per export."""
+    return run_csv_export(spark, CleanedTables(spark, _cleaned(spark, data_dir, "export")), _job_dir(spark, data_dir, "export"))
