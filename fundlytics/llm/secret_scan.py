@@ -130,12 +130,13 @@ def find_secrets(text: str) -> tuple[list[Span], list[Span], int, int]:
     """(plain spans, all spans, decoded layers, layers too large to unpack) of a text.
 
     Spans are in characters of the text, end exclusive, ordered by start, then
-    kind, then end.  A layer that was seen before in the same text is not
-    opened again, so data that decodes to itself ends the search.
+    kind, then end.  A layer that was seen before at the same place of the text
+    is not opened again, so data that decodes to itself ends the search, while
+    each place of a repeated secret is found.
     """
     order = lambda span: (span[1], KINDS.index(span[0]), span[2])
     plain = scan(text)
-    spans, seen, work, layers, too_large = set(plain), {text}, deque([Layer(text)]), 0, 0
+    spans, seen, work, layers, too_large = set(plain), {(text, 0, len(text))}, deque([Layer(text)]), 0, 0
     while work:
         layer = work.popleft()
         if layer.parent is not None:
@@ -154,8 +155,11 @@ def find_secrets(text: str) -> tuple[list[Span], list[Span], int, int]:
             elif (inner := _readable(data)) is not None:
                 opened.append(Layer(inner, layer, [(0, m.start(), m.end())]))
         for new in opened:
-            if new is not None and new.text and new.text not in seen:
-                seen.add(new.text)
+            if new is None or not new.text:
+                continue
+            place = (new.text, *new.origin(0, len(new.text)))
+            if place not in seen:
+                seen.add(place)
                 work.append(new)
     return sorted(plain, key=order), sorted(spans, key=order), layers, too_large
 
