@@ -10,7 +10,6 @@ the characters of the original text that hold it.
 from __future__ import annotations
 
 import base64
-import binascii
 import hashlib
 import re
 import zlib
@@ -35,6 +34,10 @@ ASSIGN_LENGTH = 12
 
 ESCAPE = re.compile(r"(?:%[0-9A-Fa-f]{2})+|\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2}|&#[0-9]{1,7};|&#x[0-9A-Fa-f]{1,6};")
 BASE64 = re.compile(r"(?:[A-Za-z0-9+/_-]{60,}\r?\n)+[A-Za-z0-9+/_-]{2,}={0,2}|[A-Za-z0-9+/_-]{16,}={0,2}")
+# Text without control characters or bytes that are no UTF-8, as long as the shortest secret.
+READABLE = re.compile("[^\\x00-\\x08\\x0e-\\x1b\\x7f\\ud800-\\udfff]{16,}")
+# How gzip, zlib and zstd data begins.
+PACKED = re.compile(rb"\x1f\x8b\x08|\x78[\x01\x5e\x9c\xda]|\x28\xb5\x2f\xfd")
 # A compressed layer that unpacks to more bytes than this is counted, not scanned.
 MAX_UNPACKED = 64 << 20
 MASK = "[SECRET]"
@@ -102,28 +105,62 @@ def _unescaped(layer: Layer) -> Layer | None:
     return Layer("".join(out), layer, pieces)
 
 
-def _unpacked(data: bytes) -> bytes | None:
-    """Decompress gzip, zlib or zstd data; other data as it is; None if it is larger than MAX_UNPACKED."""
+def _unpacked(data: memoryview) -> bytes | None:
+    """Decompress gzip, zlib or zstd data; nothing if it is broken; None if it is larger than MAX_UNPACKED."""
     try:
-        if data[:2] == b"\x1f\x8b" or (data[:1] == b"\x78" and len(data) > 2 and int.from_bytes(data[:2], "big") % 31 == 0):
-            unpack = zlib.decompressobj(wbits=47)
-            out = unpack.decompress(data, MAX_UNPACKED)
-            return None if unpack.unconsumed_tail else out
-        if data[:4] == b"\x28\xb5\x2f\xfd":
+        if bytes(data[:4]) == b"\x28\xb5\x2f\xfd":
             out = zstandard.ZstdDecompressor().stream_reader(data).read(MAX_UNPACKED + 1)
             return None if len(out) > MAX_UNPACKED else out
+        unpack = zlib.decompressobj(wbits=47)
+        out = unpack.decompress(data, MAX_UNPACKED)
+        return None if unpack.unconsumed_tail else out
     except (zlib.error, zstandard.ZstdError):
-        pass
-    return data
+        return b""
 
 
-def _readable(data: bytes) -> str | None:
-    try:
-        text = data.decode("utf-8")
-    except UnicodeDecodeError:
-        return None
-    control = sum(map(text.count, "\x00\x01\x02\x03\x04\x05\x06\x07\x08\x0e\x0f\x10\x11\x12\x13\x14\x15\x16\x17\x18\x19\x1a\x1b\x7f"))
-    return None if control else text
+def _decoded(code: str) -> Iterator[tuple[int, bytes]]:
+    """(start, data) of a base64 run read from each of its first four characters.
+
+    Text before the code may belong to the run ("com/" in a URL).  Wherever the
+    code starts, one of the four readings is in step with it.
+    """
+    for start in range(4):
+        part = code[start:]
+        part = part[: len(part) - (len(part) % 4 == 1)]
+        yield start, base64.b64decode(part + "=" * (-len(part) % 4))
+
+
+def _readable(data: bytes) -> Iterator[tuple[int, int, str]]:
+    """(start, end, text) of the stretches of UTF-8 text in the data that are long enough for a secret."""
+    text, last, at = data.decode("utf-8", "surrogateescape"), 0, 0
+    for m in READABLE.finditer(text):
+        start = at + len(text[last : m.start()].encode("utf-8", "surrogateescape"))
+        last, at = m.end(), start + len(m[0].encode())
+        yield start, at, m[0]
+
+
+def _inner_layers(layer: Layer) -> Iterator[Layer | None]:
+    """The texts in the base64 runs of a layer, compressed ones included; None for one too large to unpack."""
+    for m in BASE64.finditer(layer.text):
+        run = m[0].rstrip("=")
+        code = re.sub(r"[\r\n]", "", run).translate({45: 43, 95: 47})
+        # Where the characters of the code stand in the run, if it has line breaks.
+        places = [i for i, c in enumerate(run) if c not in "\r\n"] if len(code) < len(run) else range(len(run))
+
+        def inner(text: str, start: int, end: int) -> Layer:
+            """A layer from the characters ``start`` to ``end`` of the code; padding belongs to its last ones."""
+            return Layer(text, layer, [(0, m.start() + places[start], m.end() if end >= len(code) else m.start() + places[end - 1] + 1)])
+
+        for first, data in _decoded(code):
+            for start, end, text in _readable(data):
+                yield inner(text, first + start * 4 // 3, first + -(-end * 4 // 3))
+            for packed in PACKED.finditer(data):
+                unpacked = _unpacked(memoryview(data)[packed.start() :])
+                if unpacked is None:
+                    yield None
+                elif unpacked:
+                    for _, _, text in _readable(unpacked):
+                        yield inner(text, first + packed.start() * 4 // 3, len(code))
 
 
 def find_secrets(text: str) -> tuple[list[Span], list[Span], int, int]:
@@ -142,19 +179,9 @@ def find_secrets(text: str) -> tuple[list[Span], list[Span], int, int]:
         if layer.parent is not None:
             layers += 1
             spans.update((kind, *layer.origin(a, b)) for kind, a, b in scan(layer.text))
-        opened = [_unescaped(layer)]
-        for m in BASE64.finditer(layer.text):
-            code = re.sub(r"[\r\n=]", "", m[0]).translate({45: 43, 95: 47})
-            try:
-                data = base64.b64decode(code + "=" * (-len(code) % 4))
-            except binascii.Error:
-                continue
-            data = _unpacked(data)
-            if data is None:
-                too_large += 1
-            elif (inner := _readable(data)) is not None:
-                opened.append(Layer(inner, layer, [(0, m.start(), m.end())]))
-        for new in opened:
+        inner = list(_inner_layers(layer))
+        too_large += inner.count(None)
+        for new in [_unescaped(layer), *inner]:
             if new is None or not new.text:
                 continue
             place = (new.text, *new.origin(0, len(new.text)))
@@ -174,8 +201,8 @@ def secret_spans(docs: DataFrame) -> DataFrame:
     n_assign, n_access and n_hex count the spans that stand in the text as
     they are, base_sha256 is the digest of their list; ``spans`` lists all
     spans as kind:start:end, those from decoded layers included; n_layers
-    counts the layers, n_too_large those that unpack to more than
-    MAX_UNPACKED bytes.  A null text counts as empty; rows stay one to one.
+    counts the layers long enough for a secret, n_too_large those that unpack
+    to more than MAX_UNPACKED bytes.  A null text counts as empty; rows stay one to one.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
