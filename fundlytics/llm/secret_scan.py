@@ -14,7 +14,6 @@ import hashlib
 import re
 import zlib
 from bisect import bisect_right
-from collections import deque
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -38,8 +37,12 @@ BASE64 = re.compile(r"(?:[A-Za-z0-9+/_-]{60,}\r?\n)+[A-Za-z0-9+/_-]{2,}={0,2}|[A
 READABLE = re.compile("[^\\x00-\\x08\\x0e-\\x1b\\x7f\\ud800-\\udfff]{16,}")
 # How gzip, zlib and zstd data begins.
 PACKED = re.compile(rb"\x1f\x8b\x08|\x78[\x01\x5e\x9c\xda]|\x28\xb5\x2f\xfd")
-# A compressed layer that unpacks to more bytes than this is counted, not scanned.
-MAX_UNPACKED = 64 << 20
+# Compressed data is unpacked in parts of this size, and scanned in blocks that share some bytes.
+PART = 16 << 20
+OVERLAP = 64 << 10
+# Characters of base64 runs and escapes, and the longest run of them that is kept in one block.
+ENCODED = b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-=\r\n%\\&#;"
+MAX_RUN = 64 << 20
 MASK = "[SECRET]"
 
 Span = tuple[str, int, int]
@@ -105,17 +108,42 @@ def _unescaped(layer: Layer) -> Layer | None:
     return Layer("".join(out), layer, pieces)
 
 
-def _unpacked(data: memoryview) -> bytes | None:
-    """Decompress gzip, zlib or zstd data; nothing if it is broken; None if it is larger than MAX_UNPACKED."""
+def _unpacked_parts(data: memoryview) -> Iterator[bytes]:
+    """What gzip, zlib or zstd data unpacks to, as far as it is sound."""
     try:
         if bytes(data[:4]) == b"\x28\xb5\x2f\xfd":
-            out = zstandard.ZstdDecompressor().stream_reader(data).read(MAX_UNPACKED + 1)
-            return None if len(out) > MAX_UNPACKED else out
-        unpack = zlib.decompressobj(wbits=47)
-        out = unpack.decompress(data, MAX_UNPACKED)
-        return None if unpack.unconsumed_tail else out
+            reader = zstandard.ZstdDecompressor().stream_reader(data)
+            while part := reader.read(PART):
+                yield part
+        else:
+            unpack = zlib.decompressobj(wbits=47)
+            while part := unpack.decompress(data, PART):
+                yield part
+                data = unpack.unconsumed_tail
     except (zlib.error, zstandard.ZstdError):
-        return b""
+        return
+
+
+def _unpacked(data: memoryview) -> Iterator[tuple[bytes, bool]]:
+    """Blocks of what compressed data unpacks to, and whether a block ends within an encoded run.
+
+    Each block begins with the end of the one before, so that no secret is
+    divided.  Blocks end before a run of encoded characters that is still
+    open, unless it is longer than MAX_RUN.
+    """
+    held = b""
+    for part in _unpacked_parts(data):
+        held += part
+        if len(held) < PART:
+            continue
+        end = len(held.rstrip(ENCODED))
+        divided = len(held) - end > MAX_RUN
+        if divided:
+            end = len(held)
+        if end > OVERLAP:
+            yield held[:end], divided
+            held = held[end - OVERLAP :]
+    yield held, False
 
 
 def _decoded(code: str) -> Iterator[tuple[int, bytes]]:
@@ -140,7 +168,7 @@ def _readable(data: bytes) -> Iterator[tuple[int, int, str]]:
 
 
 def _inner_layers(layer: Layer) -> Iterator[Layer | None]:
-    """The texts in the base64 runs of a layer, compressed ones included; None for one too large to unpack."""
+    """The texts in the base64 runs of a layer, compressed ones included; None where an encoded run had to be divided."""
     for m in BASE64.finditer(layer.text):
         run = m[0].rstrip("=")
         code = re.sub(r"[\r\n]", "", run).translate({45: 43, 95: 47})
@@ -155,16 +183,21 @@ def _inner_layers(layer: Layer) -> Iterator[Layer | None]:
             for start, end, text in _readable(data):
                 yield inner(text, first + start * 4 // 3, first + -(-end * 4 // 3))
             for packed in PACKED.finditer(data):
-                unpacked = _unpacked(memoryview(data)[packed.start() :])
-                if unpacked is None:
-                    yield None
-                elif unpacked:
-                    for _, _, text in _readable(unpacked):
+                for block, divided in _unpacked(memoryview(data)[packed.start() :]):
+                    if divided:
+                        yield None
+                    for _, _, text in _readable(block):
                         yield inner(text, first + packed.start() * 4 // 3, len(code))
 
 
+def _opened(layer: Layer) -> Iterator[Layer | None]:
+    if (text := _unescaped(layer)) is not None:
+        yield text
+    yield from _inner_layers(layer)
+
+
 def find_secrets(text: str) -> tuple[list[Span], list[Span], int, int]:
-    """(plain spans, all spans, decoded layers, layers too large to unpack) of a text.
+    """(plain spans, all spans, decoded layers, divided runs) of a text.
 
     Spans are in characters of the text, end exclusive, ordered by start, then
     kind, then end.  A layer that was seen before at the same place of the text
@@ -173,22 +206,26 @@ def find_secrets(text: str) -> tuple[list[Span], list[Span], int, int]:
     """
     order = lambda span: (span[1], KINDS.index(span[0]), span[2])
     plain = scan(text)
-    spans, seen, work, layers, too_large = set(plain), {(text, 0, len(text))}, deque([Layer(text)]), 0, 0
+    spans, seen, layers, divided = set(plain), set(), 0, 0
+    # Depth first, so that of a large layer only one block is held at a time.
+    work: list[Iterator[Layer | None]] = [iter([Layer(text)])]
     while work:
-        layer = work.popleft()
-        if layer.parent is not None:
-            layers += 1
-            spans.update((kind, *layer.origin(a, b)) for kind, a, b in scan(layer.text))
-        inner = list(_inner_layers(layer))
-        too_large += inner.count(None)
-        for new in [_unescaped(layer), *inner]:
-            if new is None or not new.text:
+        for layer in work[-1]:
+            if layer is None:
+                divided += 1
                 continue
-            place = (new.text, *new.origin(0, len(new.text)))
-            if place not in seen:
-                seen.add(place)
-                work.append(new)
-    return sorted(plain, key=order), sorted(spans, key=order), layers, too_large
+            place = (hashlib.sha256(layer.text.encode("utf-8", "surrogatepass")).digest(), *layer.origin(0, len(layer.text)))
+            if place in seen:
+                continue
+            seen.add(place)
+            if layer.parent is not None:
+                layers += 1
+                spans.update((kind, *layer.origin(a, b)) for kind, a, b in scan(layer.text))
+            work.append(_opened(layer))
+            break
+        else:
+            work.pop()
+    return sorted(plain, key=order), sorted(spans, key=order), layers, divided
 
 
 def _joined(spans: list[Span]) -> str:
@@ -201,18 +238,19 @@ def secret_spans(docs: DataFrame) -> DataFrame:
     n_assign, n_access and n_hex count the spans that stand in the text as
     they are, base_sha256 is the digest of their list; ``spans`` lists all
     spans as kind:start:end, those from decoded layers included; n_layers
-    counts the layers long enough for a secret, n_too_large those that unpack
-    to more than MAX_UNPACKED bytes.  A null text counts as empty; rows stay one to one.
+    counts the layers (or their blocks) long enough for a secret, n_too_large
+    the encoded runs over MAX_RUN in compressed data: their parts are scanned
+    apart, so only compressed data that crosses two parts stays closed.  A null text counts as empty; rows stay one to one.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for value in batch.column(1):
-                plain, every, layers, too_large = find_secrets(value.as_py() or "")
+                plain, every, layers, divided = find_secrets(value.as_py() or "")
                 counts = [sum(s[0] == kind for s in plain) for kind in KINDS]
                 digest = hashlib.sha256(_joined(plain).encode()).hexdigest()
-                rows.append((*counts, digest, _joined(every), layers, too_large))
+                rows.append((*counts, digest, _joined(every), layers, divided))
             columns = list(zip(*rows)) or [()] * 7
             kinds = [pa.int64()] * 3 + [pa.string()] * 2 + [pa.int64()] * 2
             yield pa.RecordBatch.from_arrays(
