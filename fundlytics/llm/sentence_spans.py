@@ -1,9 +1,10 @@
 """Sentences that several documents share in a row.
 
-Every run of consecutive sentences (two at least, and so many that they have
-20 words together) is hashed.  Runs are joined over all documents; sentences
-inside a run that also occurs earlier (smaller doc_id, or earlier in the same
-document) are removed.
+Runs of consecutive sentences (two at least, and so many that they have 20
+words together) are hashed: the shortest from each sentence on, and the
+shortest up to each sentence.  Any longer run is covered by those inside it.
+Runs are joined over all documents; sentences inside a run that also occurs
+earlier (smaller doc_id, or earlier in the same document) are removed.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ SENTENCE = re.compile(r"[^.!?\n]*(?:[.!?\n]+|$)")
 
 
 def runs_of(text: str, min_sentences: int = MIN_SENTENCES, min_words: int = MIN_WORDS) -> list[tuple[int, int, int]]:
-    """(hash, start, end) of the shortest sufficient run from each sentence on.
+    """(hash, start, end) of the shortest sufficient runs from each sentence on and up to each sentence.
 
     Sentences end at ., !, ? or a line break; case and white space don't count.
     """
@@ -37,11 +38,13 @@ def runs_of(text: str, min_sentences: int = MIN_SENTENCES, min_words: int = MIN_
             words.append(" ".join(own))
             sizes.append(len(own))
     before = np.concatenate(([0], np.cumsum(sizes, dtype=np.int64)))
-    last = np.maximum(np.searchsorted(before, before[:-1] + min_words), np.arange(len(sizes)) + min_sentences)
+    at = np.arange(len(sizes))
+    last = np.maximum(np.searchsorted(before, before[:-1] + min_words), at + min_sentences)
+    first = np.minimum(np.searchsorted(before, before[1:] - min_words, "right") - 1, at + 1 - min_sentences)
+    runs = {(i, j) for i, j in enumerate(last.tolist()) if j <= len(sizes)} | {(i, j) for j, i in enumerate(first.tolist(), 1) if i >= 0}
     return [
         (xxhash.xxh3_64_intdigest("\n".join(words[i:j]).encode("utf-8", "surrogatepass")) - (1 << 63), spans[i][0], spans[j - 1][1])
-        for i, j in enumerate(last.tolist())
-        if j <= len(sizes)
+        for i, j in sorted(runs)
     ]
 
 
