@@ -36,17 +36,19 @@ UNITS = (
 _VALUE = "\x02[^\x03]*\x03"
 
 
-def template_words(text: Column, values: bool = False) -> Column:
+def template_words(text: Column, values: bool = False, starts: bool = False) -> Column:
     """The template words of a text; with ``values``, placeholders carry what they replace.
 
-    A name is a capitalised word that does not start a sentence.  Words are
-    lower-cased and lose their punctuation; what is left empty is no word.
-    Both forms have the same words at the same positions.
+    A name is a capitalised word that does not start a sentence; with
+    ``starts``, also one that does.  Words are lower-cased and lose their
+    punctuation; what is left empty is no word.  All forms have the same words
+    at the same positions.
     """
     value = lambda group: f"\x02${group}\x03" if values else ""
     unit = "|".join(u.replace("/", "\\/") for u in sorted(UNITS, key=len, reverse=True))
     clean = F.translate(F.coalesce(text, F.lit("")), "\x01\x02\x03", "")
-    named = F.regexp_replace(clean, "(?<=[^.!?\\s]\\s)\\p{Lu}\\p{Ll}+", f"\x01n{value(0)}")
+    before = "(?<!\\p{L})" if starts else "(?<=[^.!?\\s]\\s)"
+    named = F.regexp_replace(clean, before + "\\p{Lu}\\p{Ll}+", f"\x01n{value(0)}")
     numbered = F.regexp_replace(named, "\\d+(?:[.,:/]\\d+)*", f"\x01d{value(0)}")
     measured = F.regexp_replace(
         F.lower(numbered), f"(\x01d(?:{_VALUE})?\\s?)({unit})(?!\\p{{L}})", f"$1\x01u{value(2)}"
@@ -72,36 +74,49 @@ def _with_windows(frame: DataFrame, words: str) -> DataFrame:
 def _benchmark_items(benchmark: DataFrame) -> DataFrame:
     """One row per distinct benchmark text with its template; the smallest item_id stands for copies."""
     items = benchmark.where("text IS NOT NULL").groupBy("text").agg(F.min("item_id").alias("item_id"))
-    return items.select("item_id", "text", template_words(F.col("text"), values=True).alias("item_words"))
+    return items.select(
+        "item_id",
+        "text",
+        template_words(F.col("text"), values=True).alias("item_words"),
+        template_words(F.col("text"), values=True, starts=True).alias("item_names"),
+    )
 
 
 def _item_windows(items: DataFrame) -> DataFrame:
-    """(item_id, n_item, item_at, w) of every window, n_item being their number.
+    """(item_id, n_item, item_at, named, w) of every window, n_item being their number.
 
     An item's first word starts a sentence there, but perhaps not in a
     document ("Question: Which ..."), so the first window has two forms.
+    Windows with a sentence's first word have one more, in which that word is
+    a name (``named``).
     """
     within = template_words(F.concat(F.lit("x "), F.ltrim("text", F.lit(WORD_BREAKS))), values=True)
-    forms = F.array(F.struct(F.col("item_words").alias("valued")), F.struct(F.slice(within, 2, WINDOW).alias("valued")))
+    form = lambda words, named: F.struct(words.alias("valued"), F.lit(named).alias("named"))
+    forms = F.array(form(F.col("item_words"), False), form(F.slice(within, 2, WINDOW), False), form(F.col("item_names"), True))
     frame = items.select("item_id", (F.size("item_words") - WINDOW + 1).alias("n_item"), F.inline(forms))
     frame = frame.withColumns({"open": F.transform("valued", _plain), "exact": F.col("valued")})
     frame = _with_windows(_with_windows(frame, "open"), "exact")
-    frame = frame.select("item_id", "n_item", "valued", F.posexplode_outer(F.arrays_zip("open", "exact")).alias("item_at", "both"))
+    frame = frame.select("item_id", "n_item", "valued", "named", F.posexplode_outer(F.arrays_zip("open", "exact")).alias("item_at", "both"))
     slots = F.filter(F.slice("valued", F.col("item_at") + 1, WINDOW), _is_slot)
     w = F.when(F.size(slots) > MAX_PLACEHOLDERS, F.col("both.exact")).otherwise(F.col("both.open"))
-    return frame.select("item_id", "n_item", "item_at", w.alias("w")).where("w IS NOT NULL").distinct()
+    frame = frame.select("item_id", "n_item", "item_at", "named", w.alias("w")).where("w IS NOT NULL")
+    return frame.groupBy("item_id", "n_item", "item_at", "w").agg(F.min("named").alias("named"))
 
 
 def _text_windows(texts: DataFrame) -> DataFrame:
-    """(doc_id, text_hash, at, w) of every window; texts with crowded windows also give all windows with values."""
-    frame = texts.withColumn("open", template_words(F.col("text")))
+    """(doc_id, text_hash, at, w) of every window; texts with crowded windows also give all windows with values.
+
+    Windows with a sentence's first word have a second form, with that word as a name.
+    """
+    frame = texts.withColumns({"open": template_words(F.col("text")), "names": template_words(F.col("text"), starts=True)})
     frame = frame.withColumn("slots", F.array_compact(F.transform("open", lambda w, i: F.when(_is_slot(w), i))))
     more = F.size("slots") - MAX_PLACEHOLDERS
     widths = F.zip_with(shifted(F.col("slots"), 0, more), shifted(F.col("slots"), MAX_PLACEHOLDERS, more), lambda a, b: b - a)
     crowded = F.exists(widths, lambda width: width < WINDOW)
     frame = frame.withColumn("exact", F.when(crowded, template_words(F.col("text"), values=True))).drop("text", "slots")
-    frame = _with_windows(_with_windows(frame, "open"), "exact")
-    every = F.concat("open", F.coalesce("exact", F.array().cast("array<bigint>")))
+    frame = _with_windows(_with_windows(_with_windows(frame, "open"), "names"), "exact")
+    other = F.zip_with("open", "names", lambda a, b: F.when(a != b, b))
+    every = F.concat("open", other, F.coalesce("exact", F.array().cast("array<bigint>")))
     frame = frame.select("doc_id", "text_hash", F.size("open").alias("n"), F.posexplode_outer(every).alias("at", "w"))
     return frame.where("w IS NOT NULL").select("doc_id", "text_hash", (F.col("at") % F.col("n")).alias("at"), "w")
 
@@ -114,6 +129,23 @@ def _plain(word: Column) -> Column:
     return F.regexp_replace(word, _VALUE, "")
 
 
+def _slots(item: str, doc: str, windows: str) -> Column:
+    """The pairs of placeholders that stand at the same place of the matched windows."""
+    first, length = F.col(f"{windows}.first"), F.col(f"{windows}.last") - F.col(f"{windows}.first") + WINDOW
+    return F.array_compact(
+        F.zip_with(
+            F.slice(item, first + 1, length),
+            F.slice(doc, first + F.col("offset") + 1, length),
+            lambda a, b: F.when(_is_slot(a) & (_plain(a) == _plain(b)), F.struct(a.alias("a"), b.alias("b"))),
+        )
+    )
+
+
+def _one_to_one(slots: str) -> Column:
+    kinds = F.size(F.array_distinct(slots))
+    return (F.size(F.array_distinct(f"{slots}.a")) == kinds) & (F.size(F.array_distinct(f"{slots}.b")) == kinds)
+
+
 def template_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row per document and benchmark item that the document contains.
 
@@ -129,35 +161,37 @@ def template_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").where("text IS NOT NULL")
     items = _benchmark_items(benchmark)
     # One row per alignment of an item with a text; repeated rows of a document are the same alignment.
+    plain = F.when(~F.col("named"), F.col("item_at"))
+    enough = F.least(F.lit(MIN_WINDOWS), F.col("n_item"))
+    found = lambda at: F.struct(F.min(at).alias("first"), F.max(at).alias("last"), F.count_distinct(at).alias("n"))
     aligned = (
         _text_windows(texts)
         .join(_item_windows(items), "w")
         .groupBy("doc_id", "text_hash", "item_id", "n_item", (F.col("at") - F.col("item_at")).alias("offset"))
-        .agg(F.min("item_at").alias("first"), F.max("item_at").alias("last"), F.count_distinct("item_at").alias("n"))
-        .where(F.col("n") >= F.least(F.lit(MIN_WINDOWS), F.col("n_item")))
+        .agg(found(F.col("item_at")).alias("every"), found(plain).alias("plain"))
+        .where(F.col("every.n") >= enough)
     )
-    length = F.col("last") - F.col("first") + WINDOW
     same_text = texts.doc_id.eqNullSafe(aligned.doc_id) & (texts.text_hash == aligned.text_hash)
     compared = (
         texts.join(aligned, same_text)
-        .select(aligned["*"], template_words(texts.text, values=True).alias("doc_words"))
+        .select(
+            aligned["*"],
+            template_words(texts.text, values=True).alias("doc_words"),
+            template_words(texts.text, values=True, starts=True).alias("doc_names"),
+        )
         .dropDuplicates(["doc_id", "text_hash", "item_id", "offset"])
         .join(items.drop("text"), "item_id")
-        .withColumn(
-            "slots",
-            F.array_compact(
-                F.zip_with(
-                    F.slice("item_words", F.col("first") + 1, length),
-                    F.slice("doc_words", F.col("first") + F.col("offset") + 1, length),
-                    lambda a, b: F.when(_is_slot(a) & (_plain(a) == _plain(b)), F.struct(a.alias("a"), b.alias("b"))),
-                )
-            ),
-        )
+        .withColumns({"by_name": _slots("item_names", "doc_names", "every"), "by_word": _slots("item_words", "doc_words", "plain")})
+    )
+    # Sentences' first words are compared as names, or else left out together with the windows that need them.
+    match = lambda windows, slots: F.struct(F.col(windows).getField("n").alias("n"), F.col(slots).alias("slots"))
+    best = F.when(_one_to_one("by_name"), match("every", "by_name")).when(
+        (F.col("plain.n") >= enough) & _one_to_one("by_word"), match("plain", "by_word")
     )
-    kinds = F.size(F.array_distinct("slots"))
-    one_to_one = (F.size(F.array_distinct("slots.a")) == kinds) & (F.size(F.array_distinct("slots.b")) == kinds)
     return (
-        compared.where(one_to_one)
+        compared.select("doc_id", "text_hash", "item_id", "n_item", best.alias("best"))
+        .where("best IS NOT NULL")
+        .select("doc_id", "text_hash", "item_id", "n_item", "best.*")
         .groupBy("doc_id", "text_hash", "item_id", "n_item")
         .agg(
             F.sum("n").alias("n_windows"),
