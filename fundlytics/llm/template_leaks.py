@@ -20,7 +20,8 @@ WINDOW = 8
 # Windows of a benchmark item that a document must match in one alignment;
 # all of them if the item has fewer.
 MIN_WINDOWS = 6
-# A window with more placeholders than this says too little: it is matched with their values.
+# A window with more placeholders than this says too little: it is widened until it has enough other
+# words, and also matched with the placeholders' values.
 MAX_PLACEHOLDERS = 4
 # Removed before words are compared.
 PUNCTUATION = ".,;:!?\"'`()[]{}*#$&|<>=+~^_/\\-\u2013\u2014\u2018\u2019\u201c\u201d\u00ab\u00bb\u00bf\u00a1\u2026%"
@@ -32,6 +33,7 @@ UNITS = (
     "second", "seconds", "minute", "minutes", "hour", "hours", "day", "days", "week", "weeks", "month", "months", "year", "years",
     "cent", "cents", "dollar", "dollars", "euro", "euros", "rupee", "rupees",
 )
+WIDE = "array<struct<start: int, end: int, w: bigint>>"
 # Placeholders are \1n (name), \1d (number) and \1u (unit); a value may follow between \2 and \3.
 _VALUE = "\x02[^\x03]*\x03"
 
@@ -71,6 +73,39 @@ def _with_windows(frame: DataFrame, words: str) -> DataFrame:
     return frame
 
 
+def _with_wide_windows(frame: DataFrame, words: str, out: str) -> DataFrame:
+    """Add ``out``: (start, end, w) of the windows with too many placeholders, widened to the right.
+
+    They end where they hold as many other words as a window must.  The part
+    from the first of these words on is hashed once for all windows that have it.
+    """
+    need = WINDOW - MAX_PLACEHOLDERS
+    frame = frame.withColumn("_at", F.array_compact(F.transform(words, lambda w, i: F.when(~_is_slot(w), i))))
+    at = lambda k: F.get("_at", k)
+    part = lambda k: F.struct(
+        (F.coalesce(at(k - 1), F.lit(-1)) + 1).alias("start"),
+        at(k).alias("first"),
+        (at(k + need - 1) + 1).alias("end"),
+        F.xxhash64(F.slice(words, at(k) + 1, at(k + need - 1) + 1 - at(k))).alias("h"),
+    )
+    parts = F.transform(F.sequence(F.lit(0), F.size("_at") - need), part)
+    frame = frame.withColumn("_parts", F.filter(F.when(F.size("_at") >= need, parts), lambda p: p.end - p.start > WINDOW))
+    widened = lambda p: F.transform(
+        F.sequence(p.start, F.least(p.first, p.end - WINDOW - 1)),
+        lambda i: F.struct(i.alias("start"), p.end.alias("end"), F.xxhash64(F.get(words, i), p.first - i, p.h).alias("w")),
+    )
+    return frame.withColumn(out, F.coalesce(F.flatten(F.transform("_parts", widened)), F.array().cast(WIDE))).drop("_at", "_parts")
+
+
+def _with_all_wide_windows(frame: DataFrame, words: str, out: str) -> DataFrame:
+    """Add ``out``: (start, end, w) of the windows widened to the right, and of those widened to the left."""
+    frame = _with_wide_windows(frame, words, out).withColumn("_back", F.reverse(words))
+    frame = _with_wide_windows(frame, "_back", "_left")
+    n = F.size("_back")
+    left = F.transform("_left", lambda x: F.struct((n - x.end).alias("start"), (n - x.start).alias("end"), x.w.alias("w")))
+    return frame.withColumn(out, F.concat(out, F.coalesce(left, F.array().cast(WIDE)))).drop("_back", "_left")
+
+
 def _benchmark_items(benchmark: DataFrame) -> DataFrame:
     """One row per distinct benchmark text with its template; the smallest item_id stands for copies."""
     items = benchmark.where("text IS NOT NULL").groupBy("text").agg(F.min("item_id").alias("item_id"))
@@ -83,12 +118,13 @@ def _benchmark_items(benchmark: DataFrame) -> DataFrame:
 
 
 def _item_windows(items: DataFrame) -> DataFrame:
-    """(item_id, n_item, item_at, named, w) of every window, n_item being their number.
+    """(item_id, n_item, item_at, start, named, w) of every window, n_item being their number.
 
     An item's first word starts a sentence there, but perhaps not in a
     document ("Question: Which ..."), so the first window has two forms.
     Windows with a sentence's first word have one more, in which that word is
-    a name (``named``).
+    a name (``named``).  A widened window stands for all windows inside it;
+    ``start`` is where it begins.
     """
     within = template_words(F.concat(F.lit("x "), F.ltrim("text", F.lit(WORD_BREAKS))), values=True)
     form = lambda words, named: F.struct(words.alias("valued"), F.lit(named).alias("named"))
@@ -99,26 +135,41 @@ def _item_windows(items: DataFrame) -> DataFrame:
     frame = frame.select("item_id", "n_item", "valued", "named", F.posexplode_outer(F.arrays_zip("open", "exact")).alias("item_at", "both"))
     slots = F.filter(F.slice("valued", F.col("item_at") + 1, WINDOW), _is_slot)
     w = F.when(F.size(slots) > MAX_PLACEHOLDERS, F.col("both.exact")).otherwise(F.col("both.open"))
-    frame = frame.select("item_id", "n_item", "item_at", "named", w.alias("w")).where("w IS NOT NULL")
-    return frame.groupBy("item_id", "n_item", "item_at", "w").agg(F.min("named").alias("named"))
+    frame = frame.select("item_id", "n_item", "item_at", F.col("item_at").alias("start"), "named", w.alias("w"))
+    for words, named in (("item_words", False), ("item_names", True)):
+        wide = items.select("item_id", (F.size(words) - WINDOW + 1).alias("n_item"), F.transform(words, _plain).alias("words"))
+        wide = _with_all_wide_windows(wide, "words", "wide").select("item_id", "n_item", F.explode_outer("wide").alias("x"))
+        wide = wide.where("x IS NOT NULL")
+        inside = F.explode(F.sequence(F.col("x.start"), F.col("x.end") - WINDOW)).alias("item_at")
+        frame = frame.unionByName(wide.select("item_id", "n_item", inside, "x.start", F.lit(named).alias("named"), "x.w"))
+    keys = ["item_id", "n_item", "item_at", "start", "w"]
+    return frame.where("w IS NOT NULL").groupBy(keys).agg(F.min("named").alias("named"))
 
 
 def _text_windows(texts: DataFrame) -> DataFrame:
-    """(doc_id, text_hash, at, w) of every window; texts with crowded windows also give all windows with values.
+    """(doc_id, text_hash, at, w) of every window.
 
-    Windows with a sentence's first word have a second form, with that word as a name.
+    Windows with a sentence's first word have a second form, with that word as
+    a name.  Texts with crowded windows also give these widened, and all
+    windows with values.
     """
     frame = texts.withColumns({"open": template_words(F.col("text")), "names": template_words(F.col("text"), starts=True)})
-    frame = frame.withColumn("slots", F.array_compact(F.transform("open", lambda w, i: F.when(_is_slot(w), i))))
+    frame = frame.withColumn("slots", F.array_compact(F.transform("names", lambda w, i: F.when(_is_slot(w), i))))
     more = F.size("slots") - MAX_PLACEHOLDERS
     widths = F.zip_with(shifted(F.col("slots"), 0, more), shifted(F.col("slots"), MAX_PLACEHOLDERS, more), lambda a, b: b - a)
-    crowded = F.exists(widths, lambda width: width < WINDOW)
-    frame = frame.withColumn("exact", F.when(crowded, template_words(F.col("text"), values=True))).drop("text", "slots")
+    frame = frame.withColumn("crowded", F.exists(widths, lambda width: width < WINDOW))
+    frame = frame.withColumn("exact", F.when(F.col("crowded"), template_words(F.col("text"), values=True))).drop("text", "slots")
+    for words in ("open", "names"):
+        frame = frame.withColumn("_crowded", F.when(F.col("crowded"), F.col(words)))
+        frame = _with_all_wide_windows(frame, "_crowded", f"wide_{words}").drop("_crowded")
     frame = _with_windows(_with_windows(_with_windows(frame, "open"), "names"), "exact")
-    other = F.zip_with("open", "names", lambda a, b: F.when(a != b, b))
-    every = F.concat("open", other, F.coalesce("exact", F.array().cast("array<bigint>")))
-    frame = frame.select("doc_id", "text_hash", F.size("open").alias("n"), F.posexplode_outer(every).alias("at", "w"))
-    return frame.where("w IS NOT NULL").select("doc_id", "text_hash", (F.col("at") % F.col("n")).alias("at"), "w")
+    placed = lambda words: F.transform(words, lambda w, i: F.struct(i.alias("at"), w.alias("w")))
+    wide = lambda words: F.transform(F.coalesce(words, F.array().cast(WIDE)), lambda x: F.struct(x.start.alias("at"), x.w.alias("w")))
+    none = F.array().cast("array<struct<at: int, w: bigint>>")
+    other = placed(F.zip_with("open", "names", lambda a, b: F.when(a != b, b)))
+    every = F.concat(placed("open"), other, F.coalesce(placed("exact"), none), wide(F.array_union("wide_open", "wide_names")))
+    frame = frame.select("doc_id", "text_hash", F.explode_outer(every).alias("x"))
+    return frame.where("x.w IS NOT NULL").select("doc_id", "text_hash", "x.at", "x.w")
 
 
 def _is_slot(word: Column) -> Column:
@@ -167,7 +218,7 @@ def template_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     aligned = (
         _text_windows(texts)
         .join(_item_windows(items), "w")
-        .groupBy("doc_id", "text_hash", "item_id", "n_item", (F.col("at") - F.col("item_at")).alias("offset"))
+        .groupBy("doc_id", "text_hash", "item_id", "n_item", (F.col("at") - F.col("start")).alias("offset"))
         .agg(found(F.col("item_at")).alias("every"), found(plain).alias("plain"))
         .where(F.col("every.n") >= enough)
     )
