@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fundlytics.llm.filter_audit import audit_filters
 from fundlytics.llm.frames import document_bucket
+from fundlytics.llm.hash_forest import nearest_vectors
 from fundlytics.llm.language_profiles import identify_languages, learn_profiles
 from fundlytics.llm.pairwise_quality import learn_ranking, score_quality
 from fundlytics.llm.quality_ledger import quality_verdicts
@@ -19,6 +21,7 @@ from fundlytics.llm.template_leaks import template_leaks
 from fundlytics.llm.token_counts import token_counts
 from fundlytics.llm.tokenizing import tokenizer_path
 from fundlytics.llm.vector_packing import pack_documents
+from fundlytics.llm.word_runs import collapse_word_runs
 
 PACKING_TOKENIZER = "word_bpe_49k.json"
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
@@ -82,3 +85,36 @@ def document_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_document_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without the 100-byte strings that start earlier."""
     return without_repeated_bytes(table(spark, data_dir, "documents"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Number of word runs per document, the one with most repeats, and digests of all runs and of the collapsed text.
+
+    A document without runs has nulls for that one.
+    """
+    # Exponents are compared as fractions, by cross-multiplication.
+    more = lambda x, best: x.length * best.period > best.length * x.period
+    top = F.reduce("runs", F.get("runs", F.lit(0)), lambda best, x: F.when(more(x, best), x).otherwise(best))
+    line = lambda r: F.concat_ws(",", r.start, r.length, r.period)
+    listed = F.concat(F.array_join(F.transform("runs", line), "\n"), F.when(F.size("runs") > 0, "\n").otherwise(""))
+    return collapse_word_runs(docs).withColumn("top", top).select(
+        "doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        "top.start",
+        "top.length",
+        "top.period",
+        F.floor(1000 * F.col("top.length") / F.col("top.period")).alias("exponent_milli"),
+        F.sha2(listed.cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("text").cast("binary"), 256).alias("collapsed_sha256"),
+    )
+
+
+def neighbours_of_every_fiftieth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest vectors of each vector whose id is divisible by 50."""
+    vectors = table(spark, data_dir, "embeddings")
+    return nearest_vectors(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def filter_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five quality filters remove from each language, in every order."""
+    return audit_filters(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
