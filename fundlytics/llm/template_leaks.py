@@ -33,31 +33,52 @@ UNITS = (
     "second", "seconds", "minute", "minutes", "hour", "hours", "day", "days", "week", "weeks", "month", "months", "year", "years",
     "cent", "cents", "dollar", "dollars", "euro", "euros", "rupee", "rupees",
 )
+# What is kept of the windows that an alignment matches: the first, the last and how many there are.
+FOUND = {"first": F.min, "last": F.max, "n": F.count_distinct}
 WIDE = "array<struct<start: int, end: int, w: bigint>>"
-# Placeholders are \1n (name), \1d (number) and \1u (unit); a value may follow between \2 and \3.
+# Placeholders are \1n (name), \1d (number) and \1u (unit), each with what it replaces between \2 and \3.
+# A capitalised word that starts a sentence may be a name: it stands between \4 and \5.
 _VALUE = "\x02[^\x03]*\x03"
 
 
-def template_words(text: Column, values: bool = False, starts: bool = False) -> Column:
-    """The template words of a text; with ``values``, placeholders carry what they replace.
+def template_words(text: Column) -> Column:
+    """The template words of a text, with all that is known of them.
 
-    A name is a capitalised word that does not start a sentence; with
-    ``starts``, also one that does.  Words are lower-cased and lose their
-    punctuation; what is left empty is no word.  All forms have the same words
-    at the same positions.
+    Words are lower-cased and lose their punctuation; what is left empty is no
+    word.  ``_as_word``, ``_as_name`` and ``_plain`` turn them into the forms
+    that are compared, which have the same words at the same positions.
     """
-    value = lambda group: f"\x02${group}\x03" if values else ""
     unit = "|".join(u.replace("/", "\\/") for u in sorted(UNITS, key=len, reverse=True))
-    clean = F.translate(F.coalesce(text, F.lit("")), "\x01\x02\x03", "")
-    before = "(?<!\\p{L})" if starts else "(?<=[^.!?\\s]\\s)"
-    named = F.regexp_replace(clean, before + "\\p{Lu}\\p{Ll}+", f"\x01n{value(0)}")
-    numbered = F.regexp_replace(named, "\\d+(?:[.,:/]\\d+)*", f"\x01d{value(0)}")
-    measured = F.regexp_replace(
-        F.lower(numbered), f"(\x01d(?:{_VALUE})?\\s?)({unit})(?!\\p{{L}})", f"$1\x01u{value(2)}"
-    )
+    known = F.coalesce(text, F.lit(""))
+    # Few texts hold the marks; translating all of them would take as long as everything else.
+    clean = F.when(known.rlike("[\x01-\x05]"), F.translate(known, "\x01\x02\x03\x04\x05", "")).otherwise(known)
+    # The capital is looked for first: looking back from each character is slow.
+    named = F.regexp_replace(clean, "\\p{Lu}(?<=[^.!?\\s]\\s\\p{Lu})\\p{Ll}+", "\x01n\x02$0\x03")
+    opened = F.regexp_replace(named, "\\p{Lu}(?<![\\p{L}\x02]\\p{Lu})\\p{Ll}+", "\x04$0\x05")
+    numbered = F.regexp_replace(opened, "\\d+(?:[.,:/]\\d+)*", "\x01d\x02$0\x03")
+    measured = F.regexp_replace(F.lower(numbered), f"(\x01d{_VALUE}\\s?)({unit})(?!\\p{{L}})", "$1\x01u\x02$2\x03")
     return words_of(F.translate(measured, PUNCTUATION, ""))
 
 
+def _as_word(word: Column) -> Column:
+    """A sentence's first word is taken as a word."""
+    return F.when(word.contains("\x04"), F.translate(word, "\x04\x05", "")).otherwise(word)
+
+
+def _as_name(word: Column) -> Column:
+    """A sentence's first word is taken as a name."""
+    return F.when(word.contains("\x04"), F.regexp_replace(word, "\x04([^\x05]*)\x05", "\x01n\x02$1\x03")).otherwise(word)
+
+
+def _plain(word: Column) -> Column:
+    """A word without the values of its placeholders."""
+    return F.when(word.contains("\x02"), F.regexp_replace(word, _VALUE, "")).otherwise(word)
+
+
+def _is_slot(word: Column) -> Column:
+    return word.startswith("\x01")
+
+
 def _with_windows(frame: DataFrame, words: str) -> DataFrame:
     """Replace the column ``words`` by a hash of each eight words, built from those of 1, 2 and 4.
 
@@ -82,14 +103,12 @@ def _with_wide_windows(frame: DataFrame, words: str, out: str) -> DataFrame:
     need = WINDOW - MAX_PLACEHOLDERS
     frame = frame.withColumn("_at", F.array_compact(F.transform(words, lambda w, i: F.when(~_is_slot(w), i))))
     at = lambda k: F.get("_at", k)
+    start, end = lambda k: F.coalesce(at(k - 1), F.lit(-1)) + 1, lambda k: at(k + need - 1) + 1
+    every = F.when(F.size("_at") >= need, F.sequence(F.lit(0), F.size("_at") - need))
     part = lambda k: F.struct(
-        (F.coalesce(at(k - 1), F.lit(-1)) + 1).alias("start"),
-        at(k).alias("first"),
-        (at(k + need - 1) + 1).alias("end"),
-        F.xxhash64(F.slice(words, at(k) + 1, at(k + need - 1) + 1 - at(k))).alias("h"),
+        start(k).alias("start"), at(k).alias("first"), end(k).alias("end"), F.xxhash64(F.slice(words, at(k) + 1, end(k) - at(k))).alias("h")
     )
-    parts = F.transform(F.sequence(F.lit(0), F.size("_at") - need), part)
-    frame = frame.withColumn("_parts", F.filter(F.when(F.size("_at") >= need, parts), lambda p: p.end - p.start > WINDOW))
+    frame = frame.withColumn("_parts", F.transform(F.filter(every, lambda k: end(k) - start(k) > WINDOW), part))
     widened = lambda p: F.transform(
         F.sequence(p.start, F.least(p.first, p.end - WINDOW - 1)),
         lambda i: F.struct(i.alias("start"), p.end.alias("end"), F.xxhash64(F.get(words, i), p.first - i, p.h).alias("w")),
@@ -107,43 +126,52 @@ def _with_all_wide_windows(frame: DataFrame, words: str, out: str) -> DataFrame:
 
 
 def _benchmark_items(benchmark: DataFrame) -> DataFrame:
-    """One row per distinct benchmark text with its template; the smallest item_id stands for copies."""
+    """One row per distinct benchmark text with its template in three forms; the smallest item_id stands for copies.
+
+    Sentences' first words are words in ``item_words`` and names in
+    ``item_names``; ``item_lower`` has no names, as a copy in small letters or
+    capitals has none.
+    """
     items = benchmark.where("text IS NOT NULL").groupBy("text").agg(F.min("item_id").alias("item_id"))
+    words = template_words(F.col("text"))
     return items.select(
         "item_id",
         "text",
-        template_words(F.col("text"), values=True).alias("item_words"),
-        template_words(F.col("text"), values=True, starts=True).alias("item_names"),
+        F.transform(words, _as_word).alias("item_words"),
+        F.transform(words, _as_name).alias("item_names"),
+        template_words(F.lower("text")).alias("item_lower"),
     )
 
 
 def _item_windows(items: DataFrame) -> DataFrame:
-    """(item_id, n_item, item_at, start, named, w) of every window, n_item being their number.
+    """(item_id, n_item, item_at, start, w, is_word, is_name, is_lower) of every window, n_item being their number.
 
     An item's first word starts a sentence there, but perhaps not in a
-    document ("Question: Which ..."), so the first window has two forms.
-    Windows with a sentence's first word have one more, in which that word is
-    a name (``named``).  A widened window stands for all windows inside it;
-    ``start`` is where it begins.
+    document ("Question: Which ..."), so the first window has two forms.  The
+    flags say in which form of the item a window is found.  A widened window
+    stands for all windows inside it; ``start`` is where it begins.
     """
-    within = template_words(F.concat(F.lit("x "), F.ltrim("text", F.lit(WORD_BREAKS))), values=True)
-    form = lambda words, named: F.struct(words.alias("valued"), F.lit(named).alias("named"))
-    forms = F.array(form(F.col("item_words"), False), form(F.slice(within, 2, WINDOW), False), form(F.col("item_names"), True))
-    frame = items.select("item_id", (F.size("item_words") - WINDOW + 1).alias("n_item"), F.inline(forms))
+    within = F.transform(template_words(F.concat(F.lit("x "), F.ltrim("text", F.lit(WORD_BREAKS)))), _as_word)
+    forms = {"word": ("item_words", F.col("item_words")), "first": (None, F.slice(within, 2, WINDOW)), "name": ("item_names", F.col("item_names")), "lower": ("item_lower", F.col("item_lower"))}
+    form = lambda name, words: F.struct(words.alias("valued"), F.lit(name).alias("form"))
+    frame = items.select("item_id", (F.size("item_words") - WINDOW + 1).alias("n_item"), F.inline(F.array(*[form(n, w) for n, (_, w) in forms.items()])))
     frame = frame.withColumns({"open": F.transform("valued", _plain), "exact": F.col("valued")})
     frame = _with_windows(_with_windows(frame, "open"), "exact")
-    frame = frame.select("item_id", "n_item", "valued", "named", F.posexplode_outer(F.arrays_zip("open", "exact")).alias("item_at", "both"))
+    frame = frame.select("item_id", "n_item", "valued", "form", F.posexplode_outer(F.arrays_zip("open", "exact")).alias("item_at", "both"))
     slots = F.filter(F.slice("valued", F.col("item_at") + 1, WINDOW), _is_slot)
     w = F.when(F.size(slots) > MAX_PLACEHOLDERS, F.col("both.exact")).otherwise(F.col("both.open"))
-    frame = frame.select("item_id", "n_item", "item_at", F.col("item_at").alias("start"), "named", w.alias("w"))
-    for words, named in (("item_words", False), ("item_names", True)):
+    frame = frame.select("item_id", "n_item", "item_at", F.col("item_at").alias("start"), "form", w.alias("w"))
+    for name, (words, _) in forms.items():
+        if words is None:
+            continue
         wide = items.select("item_id", (F.size(words) - WINDOW + 1).alias("n_item"), F.transform(words, _plain).alias("words"))
         wide = _with_all_wide_windows(wide, "words", "wide").select("item_id", "n_item", F.explode_outer("wide").alias("x"))
         wide = wide.where("x IS NOT NULL")
         inside = F.explode(F.sequence(F.col("x.start"), F.col("x.end") - WINDOW)).alias("item_at")
-        frame = frame.unionByName(wide.select("item_id", "n_item", inside, "x.start", F.lit(named).alias("named"), "x.w"))
-    keys = ["item_id", "n_item", "item_at", "start", "w"]
-    return frame.where("w IS NOT NULL").groupBy(keys).agg(F.min("named").alias("named"))
+        frame = frame.unionByName(wide.select("item_id", "n_item", inside, "x.start", F.lit(name).alias("form"), "x.w"))
+    has = lambda *names: F.bool_or(F.col("form").isin(*names))
+    flags = [has("word", "first").alias("is_word"), has("word", "first", "name").alias("is_name"), has("lower").alias("is_lower")]
+    return frame.where("w IS NOT NULL").groupBy("item_id", "n_item", "item_at", "start", "w").agg(*flags)
 
 
 def _text_windows(texts: DataFrame) -> DataFrame:
@@ -153,12 +181,15 @@ def _text_windows(texts: DataFrame) -> DataFrame:
     a name.  Texts with crowded windows also give these widened, and all
     windows with values.
     """
-    frame = texts.withColumns({"open": template_words(F.col("text")), "names": template_words(F.col("text"), starts=True)})
+    frame = texts.select("doc_id", "text_hash", template_words(F.col("text")).alias("words"))
+    frame = frame.withColumns({
+        "open": F.transform("words", lambda w: _plain(_as_word(w))), "names": F.transform("words", lambda w: _plain(_as_name(w))),
+    })
     frame = frame.withColumn("slots", F.array_compact(F.transform("names", lambda w, i: F.when(_is_slot(w), i))))
     more = F.size("slots") - MAX_PLACEHOLDERS
     widths = F.zip_with(shifted(F.col("slots"), 0, more), shifted(F.col("slots"), MAX_PLACEHOLDERS, more), lambda a, b: b - a)
     frame = frame.withColumn("crowded", F.exists(widths, lambda width: width < WINDOW))
-    frame = frame.withColumn("exact", F.when(F.col("crowded"), template_words(F.col("text"), values=True))).drop("text", "slots")
+    frame = frame.withColumn("exact", F.when(F.col("crowded"), F.transform("words", _as_word))).drop("words", "slots")
     for words in ("open", "names"):
         frame = frame.withColumn("_crowded", F.when(F.col("crowded"), F.col(words)))
         frame = _with_all_wide_windows(frame, "_crowded", f"wide_{words}").drop("_crowded")
@@ -172,14 +203,6 @@ def _text_windows(texts: DataFrame) -> DataFrame:
     return frame.where("x.w IS NOT NULL").select("doc_id", "text_hash", "x.at", "x.w")
 
 
-def _is_slot(word: Column) -> Column:
-    return word.startswith("\x01")
-
-
-def _plain(word: Column) -> Column:
-    return F.regexp_replace(word, _VALUE, "")
-
-
 def _slots(item: str, doc: str, windows: str) -> Column:
     """The pairs of placeholders that stand at the same place of the matched windows."""
     first, length = F.col(f"{windows}.first"), F.col(f"{windows}.last") - F.col(f"{windows}.first") + WINDOW
@@ -212,33 +235,32 @@ def template_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").where("text IS NOT NULL")
     items = _benchmark_items(benchmark)
     # One row per alignment of an item with a text; repeated rows of a document are the same alignment.
-    plain = F.when(~F.col("named"), F.col("item_at"))
     enough = F.least(F.lit(MIN_WINDOWS), F.col("n_item"))
-    found = lambda at: F.struct(F.min(at).alias("first"), F.max(at).alias("last"), F.count_distinct(at).alias("n"))
+    found = lambda flag: F.struct(*[f(F.when(F.col(flag), F.col("item_at"))).alias(n) for n, f in FOUND.items()]).alias(flag)
+    flags = ["is_name", "is_word", "is_lower"]
     aligned = (
         _text_windows(texts)
         .join(_item_windows(items), "w")
         .groupBy("doc_id", "text_hash", "item_id", "n_item", (F.col("at") - F.col("start")).alias("offset"))
-        .agg(found(F.col("item_at")).alias("every"), found(plain).alias("plain"))
-        .where(F.col("every.n") >= enough)
+        .agg(*map(found, flags))
+        .where(F.greatest(*[F.col(f"{flag}.n") for flag in flags]) >= enough)
     )
     same_text = texts.doc_id.eqNullSafe(aligned.doc_id) & (texts.text_hash == aligned.text_hash)
+    forms = {"is_name": ("item_names", "doc_names"), "is_word": ("item_words", "doc_words"), "is_lower": ("item_lower", "doc_words")}
     compared = (
         texts.join(aligned, same_text)
-        .select(
-            aligned["*"],
-            template_words(texts.text, values=True).alias("doc_words"),
-            template_words(texts.text, values=True, starts=True).alias("doc_names"),
-        )
+        .select(aligned["*"], template_words(texts.text).alias("doc"))
         .dropDuplicates(["doc_id", "text_hash", "item_id", "offset"])
+        .withColumns({"doc_words": F.transform("doc", _as_word), "doc_names": F.transform("doc", _as_name)})
         .join(items.drop("text"), "item_id")
-        .withColumns({"by_name": _slots("item_names", "doc_names", "every"), "by_word": _slots("item_words", "doc_words", "plain")})
+        .withColumns({f"{flag}_slots": _slots(*words, flag) for flag, words in forms.items()})
     )
     # Sentences' first words are compared as names, or else left out together with the windows that need them.
-    match = lambda windows, slots: F.struct(F.col(windows).getField("n").alias("n"), F.col(slots).alias("slots"))
-    best = F.when(_one_to_one("by_name"), match("every", "by_name")).when(
-        (F.col("plain.n") >= enough) & _one_to_one("by_word"), match("plain", "by_word")
+    match = lambda flag: F.when(
+        (F.col(f"{flag}.n") >= enough) & _one_to_one(f"{flag}_slots"),
+        F.struct(F.col(f"{flag}.n").alias("n"), F.col(f"{flag}_slots").alias("slots")),
     )
+    best = F.coalesce(*map(match, flags))
     return (
         compared.select("doc_id", "text_hash", "item_id", "n_item", best.alias("best"))
         .where("best IS NOT NULL")
