@@ -39,10 +39,12 @@ WIDE = "array<struct<start: int, end: int, w: bigint>>"
 # Placeholders are \1n (name), \1d (number) and \1u (unit), each with what it replaces between \2 and \3.
 # A capitalised word that starts a sentence may be a name: it stands between \4 and \5.
 _VALUE = "\x02[^\x03]*\x03"
+# Five possible placeholders with no more than three other words between two of them.
+_DENSE = "(?:[\x01\x04]\\S*\\s+(?:[^\x01\x04\\s]\\S*\\s+){0,3}){4}[\x01\x04]"
 
 
-def template_words(text: Column) -> Column:
-    """The template words of a text, with all that is known of them.
+def template_text(text: Column) -> Column:
+    """The template of a text, with all that is known of its words.
 
     Words are lower-cased and lose their punctuation; what is left empty is no
     word.  ``_as_word``, ``_as_name`` and ``_plain`` turn them into the forms
@@ -57,7 +59,11 @@ def template_words(text: Column) -> Column:
     opened = F.regexp_replace(named, "\\p{Lu}(?<![\\p{L}\x02]\\p{Lu})\\p{Ll}+", "\x04$0\x05")
     numbered = F.regexp_replace(opened, "\\d+(?:[.,:/]\\d+)*", "\x01d\x02$0\x03")
     measured = F.regexp_replace(F.lower(numbered), f"(\x01d{_VALUE}\\s?)({unit})(?!\\p{{L}})", "$1\x01u\x02$2\x03")
-    return words_of(F.translate(measured, PUNCTUATION, ""))
+    return F.translate(measured, PUNCTUATION, "")
+
+
+def template_words(text: Column) -> Column:
+    return words_of(template_text(text))
 
 
 def _as_word(word: Column) -> Column:
@@ -101,14 +107,18 @@ def _with_wide_windows(frame: DataFrame, words: str, out: str) -> DataFrame:
     from the first of these words on is hashed once for all windows that have it.
     """
     need = WINDOW - MAX_PLACEHOLDERS
-    frame = frame.withColumn("_at", F.array_compact(F.transform(words, lambda w, i: F.when(~_is_slot(w), i))))
+    # The places of other words, after one before the text.
+    places = F.array_compact(F.transform(words, lambda w, i: F.when(~_is_slot(w), i)))
+    frame = frame.withColumn("_at", F.concat(F.array(F.lit(-1)), places))
     at = lambda k: F.get("_at", k)
-    start, end = lambda k: F.coalesce(at(k - 1), F.lit(-1)) + 1, lambda k: at(k + need - 1) + 1
-    every = F.when(F.size("_at") >= need, F.sequence(F.lit(0), F.size("_at") - need))
+    far = F.array_compact(F.transform("_at", lambda before, k: F.when(at(k + need) - before > WINDOW, k)))
     part = lambda k: F.struct(
-        start(k).alias("start"), at(k).alias("first"), end(k).alias("end"), F.xxhash64(F.slice(words, at(k) + 1, end(k) - at(k))).alias("h")
+        (at(k) + 1).alias("start"),
+        at(k + 1).alias("first"),
+        (at(k + need) + 1).alias("end"),
+        F.xxhash64(F.slice(words, at(k + 1) + 1, at(k + need) + 1 - at(k + 1))).alias("h"),
     )
-    frame = frame.withColumn("_parts", F.transform(F.filter(every, lambda k: end(k) - start(k) > WINDOW), part))
+    frame = frame.withColumn("_parts", F.transform(far, part))
     widened = lambda p: F.transform(
         F.sequence(p.start, F.least(p.first, p.end - WINDOW - 1)),
         lambda i: F.struct(i.alias("start"), p.end.alias("end"), F.xxhash64(F.get(words, i), p.first - i, p.h).alias("w")),
@@ -181,15 +191,18 @@ def _text_windows(texts: DataFrame) -> DataFrame:
     a name.  Texts with crowded windows also give these widened, and all
     windows with values.
     """
-    frame = texts.select("doc_id", "text_hash", template_words(F.col("text")).alias("words"))
+    frame = texts.select("doc_id", "text_hash", template_text(F.col("text")).alias("template"))
+    frame = frame.select("doc_id", "text_hash", words_of(F.col("template")).alias("words"), F.col("template").rlike(_DENSE).alias("dense"))
     frame = frame.withColumns({
         "open": F.transform("words", lambda w: _plain(_as_word(w))), "names": F.transform("words", lambda w: _plain(_as_name(w))),
     })
-    frame = frame.withColumn("slots", F.array_compact(F.transform("names", lambda w, i: F.when(_is_slot(w), i))))
+    # Only dense texts can have crowded windows; most are not looked at further.
+    slots = F.array_compact(F.transform("names", lambda w, i: F.when(_is_slot(w), i)))
+    frame = frame.withColumn("slots", F.when(F.col("dense"), slots))
     more = F.size("slots") - MAX_PLACEHOLDERS
     widths = F.zip_with(shifted(F.col("slots"), 0, more), shifted(F.col("slots"), MAX_PLACEHOLDERS, more), lambda a, b: b - a)
     frame = frame.withColumn("crowded", F.exists(widths, lambda width: width < WINDOW))
-    frame = frame.withColumn("exact", F.when(F.col("crowded"), F.transform("words", _as_word))).drop("words", "slots")
+    frame = frame.withColumn("exact", F.when(F.col("crowded"), F.transform("words", _as_word))).drop("words", "slots", "dense")
     for words in ("open", "names"):
         frame = frame.withColumn("_crowded", F.when(F.col("crowded"), F.col(words)))
         frame = _with_all_wide_windows(frame, "_crowded", f"wide_{words}").drop("_crowded")
@@ -197,8 +210,10 @@ def _text_windows(texts: DataFrame) -> DataFrame:
     placed = lambda words: F.transform(words, lambda w, i: F.struct(i.alias("at"), w.alias("w")))
     wide = lambda words: F.transform(F.coalesce(words, F.array().cast(WIDE)), lambda x: F.struct(x.start.alias("at"), x.w.alias("w")))
     none = F.array().cast("array<struct<at: int, w: bigint>>")
-    other = placed(F.zip_with("open", "names", lambda a, b: F.when(a != b, b)))
-    every = F.concat(placed("open"), other, F.coalesce(placed("exact"), none), wide(F.array_union("wide_open", "wide_names")))
+    other = F.array_compact(
+        F.transform("names", lambda w, i: F.when(w != F.get("open", i), F.struct(i.alias("at"), w.alias("w"))))
+    )
+    every = F.concat(placed("open"), other, F.coalesce(placed("exact"), none), wide(F.concat("wide_open", "wide_names")))
     frame = frame.select("doc_id", "text_hash", F.explode_outer(every).alias("x"))
     return frame.where("x.w IS NOT NULL").select("doc_id", "text_hash", "x.at", "x.w")
 
