@@ -86,18 +86,14 @@ def _is_slot(word: Column) -> Column:
 
 
 def _with_windows(frame: DataFrame, words: str) -> DataFrame:
-    """Replace the column ``words`` by a hash of each eight words, built from those of 1, 2 and 4.
+    """Replace the column ``words`` by a hash of each eight words.
 
     Explode it with an outer generator: for an inner one Spark adds a filter
     on its size below these steps, which computes them many times over.
     """
     frame = frame.withColumn(words, F.transform(words, lambda w: F.xxhash64(w)))
-    for step in (1, 2, 4):
-        left = F.size(words) - step
-        frame = frame.withColumn(
-            words, F.zip_with(shifted(F.col(words), 0, left), shifted(F.col(words), step, left), lambda a, b: F.xxhash64(a, b))
-        )
-    return frame
+    window = lambda w, i: F.xxhash64(w, *[F.get(words, i + k) for k in range(1, WINDOW)])
+    return frame.withColumn(words, F.transform(shifted(F.col(words), 0, F.size(words) - WINDOW + 1), window))
 
 
 def _with_wide_windows(frame: DataFrame, words: str, out: str) -> DataFrame:
@@ -156,65 +152,59 @@ def _benchmark_items(benchmark: DataFrame) -> DataFrame:
 def _item_windows(items: DataFrame) -> DataFrame:
     """(item_id, n_item, item_at, start, w, is_word, is_name, is_lower) of every window, n_item being their number.
 
-    An item's first word starts a sentence there, but perhaps not in a
-    document ("Question: Which ..."), so the first window has two forms.  The
-    flags say in which form of the item a window is found.  A widened window
-    stands for all windows inside it; ``start`` is where it begins.
+    The flags say in which form of the item a window is found.  A widened
+    window stands for all windows inside it; ``start`` is where it begins.
     """
-    within = F.transform(template_words(F.concat(F.lit("x "), F.ltrim("text", F.lit(WORD_BREAKS)))), _as_word)
-    forms = {"word": ("item_words", F.col("item_words")), "first": (None, F.slice(within, 2, WINDOW)), "name": ("item_names", F.col("item_names")), "lower": ("item_lower", F.col("item_lower"))}
-    form = lambda name, words: F.struct(words.alias("valued"), F.lit(name).alias("form"))
-    frame = items.select("item_id", (F.size("item_words") - WINDOW + 1).alias("n_item"), F.inline(F.array(*[form(n, w) for n, (_, w) in forms.items()])))
+    forms = {"word": "item_words", "name": "item_names", "lower": "item_lower"}
+    form = lambda name, words: F.struct(F.col(words).alias("valued"), F.lit(name).alias("form"))
+    frame = items.select("item_id", (F.size("item_words") - WINDOW + 1).alias("n_item"), F.inline(F.array(*[form(*x) for x in forms.items()])))
     frame = frame.withColumns({"open": F.transform("valued", _plain), "exact": F.col("valued")})
     frame = _with_windows(_with_windows(frame, "open"), "exact")
     frame = frame.select("item_id", "n_item", "valued", "form", F.posexplode_outer(F.arrays_zip("open", "exact")).alias("item_at", "both"))
     slots = F.filter(F.slice("valued", F.col("item_at") + 1, WINDOW), _is_slot)
     w = F.when(F.size(slots) > MAX_PLACEHOLDERS, F.col("both.exact")).otherwise(F.col("both.open"))
     frame = frame.select("item_id", "n_item", "item_at", F.col("item_at").alias("start"), "form", w.alias("w"))
-    for name, (words, _) in forms.items():
-        if words is None:
-            continue
+    for name, words in forms.items():
         wide = items.select("item_id", (F.size(words) - WINDOW + 1).alias("n_item"), F.transform(words, _plain).alias("words"))
         wide = _with_all_wide_windows(wide, "words", "wide").select("item_id", "n_item", F.explode_outer("wide").alias("x"))
         wide = wide.where("x IS NOT NULL")
         inside = F.explode(F.sequence(F.col("x.start"), F.col("x.end") - WINDOW)).alias("item_at")
         frame = frame.unionByName(wide.select("item_id", "n_item", inside, "x.start", F.lit(name).alias("form"), "x.w"))
     has = lambda *names: F.bool_or(F.col("form").isin(*names))
-    flags = [has("word", "first").alias("is_word"), has("word", "first", "name").alias("is_name"), has("lower").alias("is_lower")]
+    flags = [has("word").alias("is_word"), has("word", "name").alias("is_name"), has("lower").alias("is_lower")]
     return frame.where("w IS NOT NULL").groupBy("item_id", "n_item", "item_at", "start", "w").agg(*flags)
 
 
 def _text_windows(texts: DataFrame) -> DataFrame:
     """(doc_id, text_hash, at, w) of every window.
 
-    Windows with a sentence's first word have a second form, with that word as
-    a name.  Texts with crowded windows also give these widened, and all
-    windows with values.
+    Every capitalised word is taken as a name, also at the start of a
+    sentence: items have forms for the other cases, so texts need only one.
+    Texts with crowded windows also give all windows with values, and the
+    crowded ones widened, with sentences' first words as names and as words.
     """
     frame = texts.select("doc_id", "text_hash", template_text(F.col("text")).alias("template"))
     frame = frame.select("doc_id", "text_hash", words_of(F.col("template")).alias("words"), F.col("template").rlike(_DENSE).alias("dense"))
-    frame = frame.withColumns({
-        "open": F.transform("words", lambda w: _plain(_as_word(w))), "names": F.transform("words", lambda w: _plain(_as_name(w))),
-    })
+    frame = frame.withColumn("open", F.transform("words", lambda w: _plain(_as_name(w))))
     # Only dense texts can have crowded windows; most are not looked at further.
-    slots = F.array_compact(F.transform("names", lambda w, i: F.when(_is_slot(w), i)))
+    slots = F.array_compact(F.transform("open", lambda w, i: F.when(_is_slot(w), i)))
     frame = frame.withColumn("slots", F.when(F.col("dense"), slots))
     more = F.size("slots") - MAX_PLACEHOLDERS
     widths = F.zip_with(shifted(F.col("slots"), 0, more), shifted(F.col("slots"), MAX_PLACEHOLDERS, more), lambda a, b: b - a)
-    frame = frame.withColumn("crowded", F.exists(widths, lambda width: width < WINDOW))
-    frame = frame.withColumn("exact", F.when(F.col("crowded"), F.transform("words", _as_word))).drop("words", "slots", "dense")
-    for words in ("open", "names"):
-        frame = frame.withColumn("_crowded", F.when(F.col("crowded"), F.col(words)))
-        frame = _with_all_wide_windows(frame, "_crowded", f"wide_{words}").drop("_crowded")
-    frame = _with_windows(_with_windows(_with_windows(frame, "open"), "names"), "exact")
+    frame = frame.withColumn("crowded", F.exists(widths, lambda width: width < WINDOW)).drop("slots", "dense")
+    only = lambda words: F.when(F.col("crowded"), words)
+    frame = frame.withColumns({
+        "exact": only(F.transform("words", _as_name)),
+        "_names": only(F.col("open")),
+        "_words": only(F.transform("words", lambda w: _plain(_as_word(w)))),
+    }).drop("words", "crowded")
+    for words in ("_names", "_words"):
+        frame = _with_all_wide_windows(frame, words, f"wide{words}").drop(words)
+    frame = _with_windows(_with_windows(frame, "open"), "exact")
     placed = lambda words: F.transform(words, lambda w, i: F.struct(i.alias("at"), w.alias("w")))
-    wide = lambda words: F.transform(F.coalesce(words, F.array().cast(WIDE)), lambda x: F.struct(x.start.alias("at"), x.w.alias("w")))
     none = F.array().cast("array<struct<at: int, w: bigint>>")
-    other = F.array_compact(
-        F.transform("names", lambda w, i: F.when(w != F.get("open", i), F.struct(i.alias("at"), w.alias("w"))))
-    )
-    every = F.concat(placed("open"), other, F.coalesce(placed("exact"), none), wide(F.concat("wide_open", "wide_names")))
-    frame = frame.select("doc_id", "text_hash", F.explode_outer(every).alias("x"))
+    wide = F.transform(F.concat("wide_names", "wide_words"), lambda x: F.struct(x.start.alias("at"), x.w.alias("w")))
+    frame = frame.select("doc_id", "text_hash", F.explode_outer(F.concat(placed("open"), F.coalesce(placed("exact"), none), wide)).alias("x"))
     return frame.where("x.w IS NOT NULL").select("doc_id", "text_hash", "x.at", "x.w")
 
 
