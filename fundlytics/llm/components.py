@@ -11,13 +11,14 @@ from fundlytics.llm.frames import stored
 def _to_smallest(edges: DataFrame) -> DataFrame:
     """Link every larger neighbour of a node to the node's smallest neighbour."""
     both = edges.union(edges.select("v", "u")).toDF("u", "v")
-    smallest = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    # Stored, so that the join is free to split the links of a node with very many.
+    smallest = stored(both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")))
     return both.where("v > u").join(smallest, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
 
 
 def _below_to_smallest(edges: DataFrame) -> DataFrame:
     """Link every smaller neighbour of a node, and the node, to the smallest of them."""
-    smallest = edges.groupBy("u").agg(F.min("v").alias("m"))
+    smallest = stored(edges.groupBy("u").agg(F.min("v").alias("m")))
     linked = edges.join(smallest, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
     return linked.union(smallest.select("u", F.col("m").alias("v")))
 
@@ -38,7 +39,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     state = lambda e: e.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
     before = state(current)
     while before[0]:
-        current = stored(_below_to_smallest(_to_smallest(current)).where("u != v").distinct())
+        current = stored(_below_to_smallest(stored(_to_smallest(current))).where("u != v").distinct())
         now = state(current)
         if now == before:
             break

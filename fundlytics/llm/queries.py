@@ -38,7 +38,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint and group of near copies of every document."""
-    return near_duplicates(table(spark, data_dir, "documents"))
+    return near_duplicates(table(spark, data_dir, "documents")).select("doc_id", "fingerprint", "component_id")
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

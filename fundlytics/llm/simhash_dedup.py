@@ -64,15 +64,16 @@ def fingerprint(text: bytes, shingle: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle: int = SHINGLE_WORDS) -> DataFrame:
-    """(doc_id, fp) per document, the fingerprint as a signed 64-bit integer; a null text counts as empty."""
+    """(doc_id, text_hash, fp) per document, the fingerprint as a signed 64-bit integer; a null text counts as empty."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = batch.column(1).cast(pa.binary())
             found = np.fromiter((fingerprint(v.as_py() or b"", shingle) for v in values), np.uint64, len(values))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found.view(np.int64))], ["doc_id", "fp"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(found.view(np.int64))], ["doc_id", "text_hash", "fp"])
 
-    return texts(docs).mapInArrow(run, "doc_id bigint, fp bigint")
+    hashed = texts(docs).withColumn("text_hash", F.xxhash64("text"))
+    return hashed.mapInArrow(run, "doc_id bigint, text_hash bigint, fp bigint")
 
 
 @cache
@@ -195,18 +196,35 @@ def close_links(nodes: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
             open_key, open_fp = [key[cut:]], [fp[cut:]]
         yield found(np.concatenate(open_key), np.concatenate(open_fp))
 
-    keys = nodes.select("fp").mapInArrow(keyed, "key bigint, fp bigint")
+    # A fingerprint gives some eighty keys: deal them out by what they become, not by how small they are.
+    tasks = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = nodes.select("fp").repartition(tasks, "fp").mapInArrow(keyed, "key bigint, fp bigint")
     return keys.repartition("key").sortWithinPartitions("key").mapInArrow(linked, "u bigint, v bigint").distinct()
 
 
+def one_of_each_group(docs: DataFrame, shingle: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """One row of each group of near copies, with all its columns: the one with the smallest doc_id.
+
+    Rows are told apart by doc_id and text, so different texts under one
+    doc_id are judged one by one.  Rows without a doc_id come last; null and
+    empty texts are copies of each other; repeated rows leave one.
+    """
+    place = F.struct(F.col("doc_id").isNull().alias("last"), F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
+    kept = near_duplicates(docs, shingle, max_bits).groupBy("group").agg(F.min(place).alias("_first")).select("_first._id", "_first._hash")
+    hashed = docs.withColumn("_text", F.xxhash64("text"))
+    same = hashed["doc_id"].eqNullSafe(kept["_id"]) & (hashed["_text"] == kept["_hash"])
+    return hashed.join(kept, same, "left_semi").dropDuplicates(["doc_id", "_text"]).drop("_text")
+
+
 def near_duplicates(docs: DataFrame, shingle: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """(doc_id, fingerprint, component_id) per document.
+    """(doc_id, fingerprint, component_id, group, text_hash) per document.
 
     Documents whose fingerprints differ in at most ``max_bits`` bits are
     linked; ``component_id`` is the smallest doc_id that links reach, the
     document itself included.  Null and empty texts and texts without words
     share the fingerprint zero and are linked like any other.  A null doc_id
-    takes part but is never a component's smallest.  Repeated rows give
+    takes part but is never a component's smallest.  ``group`` tells components
+    apart also where one doc_id has several texts.  Repeated rows give
     repeated rows; an empty table gives none.
     """
     prints = stored(fingerprints(docs, shingle))
@@ -216,7 +234,7 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE_WORDS, max_bits: int
         "fp", "first_id", F.coalesce("root", "fp").alias("root")
     )
     smallest = member.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    labelled = member.join(smallest, "root").select("fp", "component_id")
+    labelled = member.join(smallest, "root").select("fp", "component_id", "root")
     return prints.join(labelled, "fp").select(
-        "doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id"
+        "doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id", F.col("root").alias("group"), "text_hash"
     )
