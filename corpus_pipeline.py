@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from fundlytics.llm.quality_ledger import STRICT_POLICY, evaluate, passes
 from fundlytics.llm.queries import PACKING_TOKENIZER, table
 from fundlytics.llm.secret_scan import mask_secrets
-from fundlytics.llm.simhash_dedup import near_duplicates
+from fundlytics.llm.simhash_dedup import one_of_each_group
 from fundlytics.llm.template_leaks import without_leaks
 from fundlytics.llm.tokenizing import tokenizer_path
 from fundlytics.llm.vector_packing import pack_documents
@@ -29,11 +29,9 @@ def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 def near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near copies, the one with the smallest doc_id.
 
-    Rows without a doc_id cannot stand for a group and stay as they are.
+    Different texts under one doc_id are different documents.
     """
-    first = near_duplicates(docs).select(F.col("component_id").alias("_first")).distinct()
-    kept = docs.join(first, docs["doc_id"] == first["_first"], "left_semi").dropDuplicates(["doc_id"])
-    return kept.unionByName(docs.where("doc_id IS NULL"))
+    return one_of_each_group(docs)
 
 
 def benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -42,8 +40,10 @@ def benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Mask credentials in the texts and bring the text lengths up to date."""
+    """Mask credentials in the texts and bring the text lengths, where there are any, up to date."""
     clean = mask_secrets(docs)
+    if "n_chars" not in docs.columns:
+        return clean
     return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
