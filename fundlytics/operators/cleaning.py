@@ -242,6 +242,6 @@ def clean_portfolio_holdings(raw: DataFrame, master: DataFrame) -> DataFrame:
 
 
 def clean_benchmark_indices(raw: DataFrame) -> DataFrame:
-    """First row per (index, date), then positive closes only; no calendar fill."""
-    first = dedup_keep_first(raw.where(F.col("date").isNotNull()), ["index_name", "date"], "line_no")
+    """First row per (index, date), then positive closes only; no calendar fill. Rows without a date stay."""
+    first = dedup_keep_first(raw, ["index_name", "date"], "line_no")
     return filter_positive(first, "close_value").select("date", "index_name", "close_value")

@@ -88,7 +88,9 @@ def benchmark_daily_returns(bench: DataFrame) -> DataFrame:
     the next close carries the whole move.  The index-name list is a scalar
     subquery over the table (bounded by the number of indices), and each date
     groups at most one close per index, so no step pairs unbounded sets.
+    Closes without an index name or a date are left out.
     """
+    bench = bench.where("index_name IS NOT NULL AND date IS NOT NULL")
     names = bench.agg(F.sort_array(F.collect_set("index_name")).alias("names"))
     per_date = bench.groupBy("date").agg(
         F.map_from_entries(F.collect_list(F.struct("index_name", "close_value"))).alias("closes")
@@ -396,7 +398,7 @@ def growth_of_100(
     )
     wi = Window.partitionBy("index_name").orderBy("date")
     first_close = F.first("close_value").over(wi.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    index = bench.where(F.col("index_name") == index_name).select(
+    index = bench.where((F.col("index_name") == index_name) & F.col("date").isNotNull()).select(
         F.lit(index_label).alias("label"),
         F.lit(None).cast("bigint").alias("amfi_code"),
         "date",

@@ -129,16 +129,20 @@ def fund_house_market_share(aum: DataFrame) -> DataFrame:
     """Each fund house's share of all houses' AUM per reported date, and its change.
 
     The change is against the latest earlier date on which any house reports;
-    a house that did not report then has none.
+    a house that did not report then has none.  Rows without a date or a house
+    are kept and form their own groups.
     """
     value = nan_to_null("aum_crore")
     totals = aum.groupBy("date").agg(F.sum(value).alias("total"))
-    dates = totals.select("date", F.lag("date").over(Window.orderBy("date")).alias("earlier"), "total")
-    shares = aum.join(dates, "date").select(
+    dates = totals.select(F.col("date").alias("_on"), F.lag("date").over(Window.orderBy("date")).alias("earlier"), "total")
+    shares = aum.join(dates, F.col("date").eqNullSafe(F.col("_on"))).select(
         "date", "fund_house", "aum_crore", "earlier", safe_div(value * 100.0, F.col("total")).alias("share_pct")
     )
-    before = shares.select(F.col("date").alias("earlier"), "fund_house", F.col("share_pct").alias("share_before"))
-    return shares.join(before, ["earlier", "fund_house"], "left").select(
+    before = shares.where("date IS NOT NULL").select(
+        F.col("date").alias("_date"), F.col("fund_house").alias("_house"), F.col("share_pct").alias("share_before")
+    )
+    same_house = (F.col("earlier") == F.col("_date")) & F.col("fund_house").eqNullSafe(F.col("_house"))
+    return shares.join(before, same_house, "left").select(
         "date",
         "fund_house",
         "aum_crore",

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundlytics.operators import fund_pairs, holding_returns
+from fundlytics.operators import fund_pairs, holding_returns, periods
 from fundlytics.operators import investors as I
 from fundlytics.operators import portfolio as P
 from fundlytics.plans.context import FundData
@@ -43,7 +43,7 @@ def fund_house_flows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_investors_by_state_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sketch-based distinct investor count per state (exact for small states)."""
+    """Distinct investors per state."""
     return I.distinct_investors_by_state(FundData(spark, data_dir).investor_transactions)
 
 
@@ -77,3 +77,31 @@ def fund_return_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 def fund_portfolio_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of their portfolios every two funds have in common."""
     return fund_pairs.fund_portfolio_overlap(FundData(spark, data_dir).portfolio_holdings)
+
+
+def investor_portfolio_statement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every investor holds of each fund after all redemptions."""
+    d = FundData(spark, data_dir)
+    return holding_returns.portfolio_statement(d.investor_transactions, d.nav_history)
+
+
+def direct_plan_savings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What holders of Regular plans would save per year in the same scheme's Direct plan."""
+    d = FundData(spark, data_dir)
+    return holding_returns.direct_plan_savings(holding_returns.portfolio_statement(d.investor_transactions, d.nav_history), d.fund_master)
+
+
+def investor_sector_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each investor's money per stock sector after every day they trade."""
+    d = FundData(spark, data_dir)
+    return holding_returns.investor_sector_exposure(d.investor_transactions, d.nav_history, d.portfolio_holdings)
+
+
+def sip_survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each cohort's SIP investors still investing after n months."""
+    return I.sip_survival_curve(FundData(spark, data_dir).investor_transactions)
+
+
+def fund_risk_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return, drawdown and value at risk of every fund for any period of whole months."""
+    return periods.fund_risk_by_period(FundData(spark, data_dir).nav_history)
