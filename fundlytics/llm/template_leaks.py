@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundlytics.llm.frames import WORD_BREAKS, shifted, words_of
+from fundlytics.llm.frames import shifted, words_of
 
 WINDOW = 8
 # Windows of a benchmark item that a document must match in one alignment;
@@ -81,19 +81,30 @@ def _plain(word: Column) -> Column:
     return F.when(word.contains("\x02"), F.regexp_replace(word, _VALUE, "")).otherwise(word)
 
 
+def _plain_name(word: Column) -> Column:
+    """A word without values, a sentence's first word taken as a name."""
+    bare = F.regexp_replace(F.regexp_replace(word, "\x04[^\x05]*\x05", "\x01n"), _VALUE, "")
+    return F.when(word.contains("\x02") | word.contains("\x04"), bare).otherwise(word)
+
+
+def _hashes(words: str, form=lambda word: word) -> Column:
+    return F.transform(words, lambda w: F.xxhash64(form(w)))
+
+
 def _is_slot(word: Column) -> Column:
     return word.startswith("\x01")
 
 
-def _with_windows(frame: DataFrame, words: str) -> DataFrame:
-    """Replace the column ``words`` by a hash of each eight words.
+def _with_windows(frame: DataFrame, hashes: str) -> DataFrame:
+    """Replace the column ``hashes``, one for each word, by one for each eight words, built from those of four.
 
     Explode it with an outer generator: for an inner one Spark adds a filter
     on its size below these steps, which computes them many times over.
     """
-    frame = frame.withColumn(words, F.transform(words, lambda w: F.xxhash64(w)))
-    window = lambda w, i: F.xxhash64(w, *[F.get(words, i + k) for k in range(1, WINDOW)])
-    return frame.withColumn(words, F.transform(shifted(F.col(words), 0, F.size(words) - WINDOW + 1), window))
+    after = lambda i, k: F.get(hashes, i + k)
+    frame = frame.withColumn(hashes, F.transform(hashes, lambda h, i: F.xxhash64(h, after(i, 1), after(i, 2), after(i, 3))))
+    whole = shifted(F.col(hashes), 0, F.size(hashes) - WINDOW + 1)
+    return frame.withColumn(hashes, F.transform(whole, lambda h, i: F.xxhash64(h, after(i, WINDOW // 2))))
 
 
 def _with_wide_windows(frame: DataFrame, words: str, out: str) -> DataFrame:
@@ -158,7 +169,7 @@ def _item_windows(items: DataFrame) -> DataFrame:
     forms = {"word": "item_words", "name": "item_names", "lower": "item_lower"}
     form = lambda name, words: F.struct(F.col(words).alias("valued"), F.lit(name).alias("form"))
     frame = items.select("item_id", (F.size("item_words") - WINDOW + 1).alias("n_item"), F.inline(F.array(*[form(*x) for x in forms.items()])))
-    frame = frame.withColumns({"open": F.transform("valued", _plain), "exact": F.col("valued")})
+    frame = frame.withColumns({"open": _hashes("valued", _plain), "exact": _hashes("valued")})
     frame = _with_windows(_with_windows(frame, "open"), "exact")
     frame = frame.select("item_id", "n_item", "valued", "form", F.posexplode_outer(F.arrays_zip("open", "exact")).alias("item_at", "both"))
     slots = F.filter(F.slice("valued", F.col("item_at") + 1, WINDOW), _is_slot)
@@ -185,17 +196,16 @@ def _text_windows(texts: DataFrame) -> DataFrame:
     """
     frame = texts.select("doc_id", "text_hash", template_text(F.col("text")).alias("template"))
     frame = frame.select("doc_id", "text_hash", words_of(F.col("template")).alias("words"), F.col("template").rlike(_DENSE).alias("dense"))
-    frame = frame.withColumn("open", F.transform("words", lambda w: _plain(_as_name(w))))
     # Only dense texts can have crowded windows; most are not looked at further.
-    slots = F.array_compact(F.transform("open", lambda w, i: F.when(_is_slot(w), i)))
-    frame = frame.withColumn("slots", F.when(F.col("dense"), slots))
+    slots = F.array_compact(F.transform("words", lambda w, i: F.when(_is_slot(w) | w.startswith("\x04"), i)))
+    frame = frame.withColumns({"open": _hashes("words", _plain_name), "slots": F.when(F.col("dense"), slots)})
     more = F.size("slots") - MAX_PLACEHOLDERS
     widths = F.zip_with(shifted(F.col("slots"), 0, more), shifted(F.col("slots"), MAX_PLACEHOLDERS, more), lambda a, b: b - a)
     frame = frame.withColumn("crowded", F.exists(widths, lambda width: width < WINDOW)).drop("slots", "dense")
     only = lambda words: F.when(F.col("crowded"), words)
     frame = frame.withColumns({
-        "exact": only(F.transform("words", _as_name)),
-        "_names": only(F.col("open")),
+        "exact": only(_hashes("words", _as_name)),
+        "_names": only(F.transform("words", _plain_name)),
         "_words": only(F.transform("words", lambda w: _plain(_as_word(w)))),
     }).drop("words", "crowded")
     for words in ("_names", "_words"):
