@@ -70,6 +70,13 @@ PIVOT_INDICES = (
     "CRISIL_GILT",
     "CRISIL_LIQUID",
 )
+# The indices that show a fund's style, by output column.
+STYLE_INDICES = {
+    "large_cap": "NIFTY100",
+    "mid_cap": "NIFTY_MIDCAP150",
+    "small_cap": "BSE_SMALLCAP",
+    "gilt": "CRISIL_GILT",
+}
 # Label of the benchmark line in the growth-of-100 chart table.
 GROWTH_BENCHMARK = "NIFTY100"
 GROWTH_BENCHMARK_LABEL = "NIFTY 100 (Benchmark)"

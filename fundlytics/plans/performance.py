@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
+from fundlytics.functions.lineage import cut_lineage
+from fundlytics.operators import backtest, index_exposure, model_portfolios
 from fundlytics.operators import metrics as M
 from fundlytics.operators import portfolio as P
 from fundlytics.plans.context import FundData
 
+log = logging.getLogger("fundlytics")
+
 
 def fund_benchmark_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fund's benchmark label and the index series used for its alpha and beta."""
@@ -102,3 +108,24 @@ def trailing_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-, three- and five-year returns of every fund to its latest NAV, beside its index's."""
     d = FundData(spark, data_dir)
     return M.trailing_returns(d.nav_history, d.fund_master, d.benchmark_indices)
+
+
+def rolling_index_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly each fund follows large-cap, mid-cap, small-cap and gilt indices, over time."""
+    d = FundData(spark, data_dir)
+    return index_exposure.rolling_index_exposure(d.nav_history, d.benchmark_returns)
+
+
+def min_variance_portfolios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mix of each category's funds that fluctuated least over the last full year."""
+    d = FundData(spark, data_dir)
+    return model_portfolios.min_variance_portfolios(d.fund_master, d.nav_history)
+
+
+def scorecard_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each past year end's fund scores beside the next year's returns; logs the mean return per fifth."""
+    d = FundData(spark, data_dir)
+    found = cut_lineage(backtest.scorecard_backtest(d.fund_master, d.raw("nav_history"), d.raw("benchmark_indices")))
+    for r in backtest.returns_by_quintile(found).orderBy("score_year", "score_quintile").collect():
+        log.info("%s, fifth %s: %s funds, mean next-year return %s %%", r.score_year, r.score_quintile, r.funds, r.mean_return_pct)
+    return found

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fundlytics.operators import cleaning as C
+from fundlytics.operators import fund_names
 from fundlytics.operators import quality as Q
 from fundlytics.plans.context import FundData
 
@@ -37,3 +38,9 @@ def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key values repeated in the raw feeds that are deduplicated by first row."""
     d = FundData(spark, data_dir)
     return Q.duplicate_key_report({t: d.raw(t) for t in RAW_KEYED})
+
+
+def unknown_fund_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The master funds that performance rows with an unknown code probably belong to."""
+    d = FundData(spark, data_dir)
+    return fund_names.unknown_fund_matches(d.raw("scheme_performance"), d.fund_master)
