@@ -3,8 +3,8 @@
 The Bradley-Terry model says how likely one document is preferred to another:
 the logistic function of the difference of their scores.  Scores are linear in
 a few measurements of the text.  Pairs of one good and one poor document teach
-the weights; a quantile of the scores, the share of poor documents, becomes
-the threshold.
+the weights, and every labelled document is in some of them; a quantile of the
+scores, the share of poor documents, becomes the threshold.
 """
 
 from __future__ import annotations
@@ -14,14 +14,18 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fundlytics.functions.lineage import cut_lineage
+from fundlytics.functions.quantiles import exact_quantiles
 from fundlytics.llm.frames import texts
 
-# Labelled documents that the model is fitted on, and pairs drawn from them.
-MAX_LABELLED = 20_000
-PAIRS = 100_000
+# Documents of the rarer kind in a group, within which all good documents are paired with all poor ones.
+RARER_PER_GROUP = 32
+# Documents of the more frequent kind that are paired at once.
+ROWS = 4096
+STEPS = 25
 # The score that the threshold quantile is mapped to.
 ACCEPTED = 0.7
 FEATURES = ("symbols", "marks", "capitals", "digits", "pipes", "repeats", "variety", "word_length", "length")
@@ -68,45 +72,70 @@ class Ranking:
     threshold: float
 
 
-def fit(good: np.ndarray, poor: np.ndarray, pairs: int = PAIRS, penalty: float = 1e-3) -> Ranking:
-    """Fit the weights by Newton's method on the logistic loss of feature differences."""
-    if not len(good) or not len(poor):
-        return Ranking((0.0,) * len(FEATURES), 0.0)
-    draw = np.random.default_rng(5)
-    gap = good[draw.integers(0, len(good), pairs)] - poor[draw.integers(0, len(poor), pairs)]
-    weights = np.zeros(gap.shape[1])
-    for _ in range(25):
-        p = 1 / (1 + np.exp(-np.clip(gap @ weights, -30, 30)))
-        slope = gap.T @ (1 - p) / pairs - penalty * weights
-        curve = (gap * (p * (1 - p))[:, None]).T @ gap / pairs + penalty * np.eye(len(weights))
-        step = np.linalg.solve(curve, slope)
+def slope_and_curve(good: np.ndarray, poor: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Of the log-likelihood of all pairs: the gradient, the negative Hessian row by row, and the number of pairs."""
+    total = np.zeros(len(weights) + len(weights) ** 2 + 1)
+    for i in range(0, len(good), ROWS):
+        for j in range(0, len(poor), RARER_PER_GROUP):
+            gap = (good[i : i + ROWS, None] - poor[None, j : j + RARER_PER_GROUP]).reshape(-1, len(weights))
+            p = 1 / (1 + np.exp(-np.clip(gap @ weights, -30, 30)))
+            total += np.concatenate([(1 - p) @ gap, ((gap * (p * (1 - p))[:, None]).T @ gap).ravel(), [len(gap)]])
+    return total
+
+
+def fit(groups: DataFrame, penalty: float = 1e-3) -> np.ndarray:
+    """Weights of the features by Newton's method on the logistic loss of the pairs within each group.
+
+    ``groups`` has rows (group, x, y).  Each step is a pass over all of them,
+    which sends a few sums per partition to the driver.
+    """
+    size = len(FEATURES)
+    dealt = cut_lineage(groups.groupBy("group").agg(*[F.flatten(F.collect_list(F.when(F.col("y") == y, F.col("x")))).alias(name) for name, y in (("good", 1), ("poor", 0))]))
+    weights = np.zeros(size)
+    for _ in range(STEPS):
+
+        def run(batches: Iterator[pa.RecordBatch], weights: np.ndarray = weights) -> Iterator[pa.RecordBatch]:
+            total = np.zeros(size + size**2 + 1)
+            for batch in batches:
+                for sides in zip(batch["good"], batch["poor"]):
+                    good, poor = (s.values.to_numpy().reshape(-1, size) for s in sides)
+                    total += slope_and_curve(good, poor, weights)
+            yield pa.RecordBatch.from_arrays([pa.array([total])], ["sums"])
+
+        sums = np.sum([r.sums for r in dealt.select("good", "poor").mapInArrow(run, "sums array<double>").collect()], axis=0)
+        slope, curve, pairs = sums[:size], sums[size:-1].reshape(size, size), sums[-1]
+        step = np.linalg.solve(curve / pairs + penalty * np.eye(size), slope / pairs - penalty * weights)
         weights = weights + step
         if np.abs(step).max() < 1e-8:
             break
-    scores = np.concatenate([good, poor]) @ weights
-    return Ranking(tuple(weights), float(np.quantile(scores, len(poor) / len(scores))))
+    return weights
+
 
+def _value(weights: np.ndarray | tuple[float, ...]) -> Column:
+    return sum((F.col("x")[i] * F.lit(float(w)) for i, w in enumerate(weights)), F.lit(0.0))
 
-def learn_ranking(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> Ranking:
-    """Learn from doc_id, text and labels (doc_id, quality 0 or 1).
 
-    At most ``max_labelled`` labelled documents are used, chosen by a hash of
-    their id.  Without documents of both kinds all weights are 0.
+def learn_ranking(docs: DataFrame, labels: DataFrame) -> Ranking:
+    """Learn from doc_id, text and all labels (doc_id, quality 0 or 1).
+
+    Documents are dealt into groups by a hash of their id, so that each group
+    has some of both kinds.  Without documents of both kinds all weights are 0.
     """
-    chosen = (
-        labels.where("quality IN (0, 1) AND doc_id IS NOT NULL")
-        .select("doc_id", F.col("quality").alias("y"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_labelled)
-    )
-    rows = features(docs.join(chosen.select("doc_id"), "doc_id", "left_semi")).join(chosen, "doc_id").select("x", "y").collect()
-    x, y = np.array([r.x for r in rows]).reshape(-1, len(FEATURES)), np.array([r.y for r in rows], int)
-    return fit(x[y == 1], x[y == 0])
+    known = labels.where("quality IN (0, 1) AND doc_id IS NOT NULL").select("doc_id", F.col("quality").alias("y"))
+    rows = cut_lineage(features(docs.join(known.select("doc_id"), "doc_id", "left_semi")).join(known, "doc_id"))
+    good, poor = rows.agg(F.count_if(F.col("y") == 1), F.count_if(F.col("y") == 0)).first()
+    if not good or not poor:
+        return Ranking((0.0,) * len(FEATURES), 0.0)
+    groups = -(-min(good, poor) // RARER_PER_GROUP)
+    weights = fit(rows.select(F.pmod(F.xxhash64("doc_id"), F.lit(groups)).alias("group"), "x", "y"))
+    scores = rows.select(F.lit(0).alias("all"), _value(weights).alias("score"))
+    threshold = exact_quantiles(scores, ["all"], "score", [poor / (good + poor)]).first().q0
+    return Ranking(tuple(weights), threshold)
 
 
 def score_quality(docs: DataFrame, ranking: Ranking) -> DataFrame:
     """(doc_id, score, predicted) per row; predicted is 1 for a score of ACCEPTED or more."""
-    value = sum((F.col("x")[i] * F.lit(float(w)) for i, w in enumerate(ranking.weights)), F.lit(-ranking.threshold))
+    value = _value(ranking.weights) - F.lit(ranking.threshold)
     shift = float(np.log(ACCEPTED / (1 - ACCEPTED)))
     scored = features(docs).select("doc_id", (1 / (1 + F.exp(-(value + F.lit(shift))))).alias("score"))
     return scored.select("doc_id", "score", (F.col("score") >= ACCEPTED).cast("int").alias("predicted"))
