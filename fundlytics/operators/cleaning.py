@@ -19,6 +19,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, FloatType
 
 from fundlytics.config import EXPENSE_RATIO_MAX, EXPENSE_RATIO_MIN
 from fundlytics.functions import (
@@ -32,6 +33,9 @@ from fundlytics.functions import (
 )
 from fundlytics.schemas import PERFORMANCE_TEXT_METRICS, column_names, CLEAN_DDL
 
+# Whole rows that one task groups.
+ROWS_PER_TASK = 2_000_000
+
 
 # --------------------------------------------------------------------------
 # Generic steps
@@ -53,9 +57,23 @@ def dedup_keep_first(df: DataFrame, keys: Sequence[str], order: str = "line_no")
     return df.groupBy(*keys).agg(*firsts).select(*df.columns)
 
 
-def dedup_exact(df: DataFrame) -> DataFrame:
-    """Drop rows equal in every column (NULL equals NULL)."""
-    return df.distinct()
+def deal_rows(df: DataFrame, rows: int) -> DataFrame:
+    """Bring equal rows together, in as many partitions as ``rows`` rows need.
+
+    Grouping whole rows keeps nearly all of them in memory, so they are dealt
+    out first and each task groups no more than its share.
+    """
+    # Grouping treats 0.0 and -0.0 as equal, which a hash of them does not.
+    keys = [f.name for f in df.schema if not isinstance(f.dataType, (DoubleType, FloatType))]
+    parts = -(-rows // ROWS_PER_TASK)
+    if parts > int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        return df.repartition(parts, *keys)
+    return df.repartition(*keys)
+
+
+def dedup_exact(df: DataFrame, rows: int) -> DataFrame:
+    """Drop rows equal in every column (NULL equals NULL); ``rows`` is about how many there are."""
+    return deal_rows(df, rows).distinct()
 
 
 def filter_positive(df: DataFrame, column: str) -> DataFrame:
@@ -225,13 +243,13 @@ def normalize_transactions(raw: DataFrame) -> DataFrame:
 def clean_investor_transactions(raw: DataFrame, master: DataFrame) -> DataFrame:
     """Normalise type text, drop non-positive amounts and unknown funds, drop exact repeats.
 
-    Unknown kinds are kept.  The exact-repeat removal is an aggregation over
-    all columns, so copies collapse map-side before the shuffle.
+    Unknown kinds are kept.  Exact repeats are removed by an aggregation over
+    all columns, after the rows are dealt out by them.
     """
     typed = normalize_transactions(raw)
     positive = filter_positive(typed, "amount_inr")
     known = filter_known_keys(positive, master)
-    return dedup_exact(known).select(*column_names(CLEAN_DDL["investor_transactions"]))
+    return dedup_exact(known, raw.count()).select(*column_names(CLEAN_DDL["investor_transactions"]))
 
 
 def clean_portfolio_holdings(raw: DataFrame, master: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from fundlytics.functions.quantiles import exact_quantiles
+from fundlytics.operators.cleaning import ROWS_PER_TASK, dedup_exact
 from fundlytics.operators.quality import repeat_copies
 
 
@@ -28,3 +29,14 @@ def test_repeat_copies_spreads_large_groups(spark):
     out = repeat_copies(groups, "n", chunk=3)
     counts = {r.k: r["count"] for r in out.groupBy("k").count().collect()}
     assert counts == {"x": 10, "y": 1}
+
+
+def test_whole_rows_are_dealt_out_before_they_are_grouped(spark):
+    rows = [(f"i{i % 50}", i % 50, None if i % 3 else -0.0 if i % 2 else 0.0) for i in range(600)]
+    df = spark.createDataFrame(rows, "who STRING, fund BIGINT, amount DOUBLE")
+    many = dedup_exact(df, 40 * ROWS_PER_TASK)
+    assert many.rdd.getNumPartitions() == 40
+    # One exchange, below both aggregates: no task groups the rows of its whole input file.
+    plan = many._jdf.queryExecution().sparkPlan().toString()
+    assert plan.index("RepartitionBy" if "RepartitionBy" in plan else "Exchange") > plan.rindex("HashAggregate")
+    assert sorted(map(str, many.collect())) == sorted(map(str, df.distinct().collect()))
