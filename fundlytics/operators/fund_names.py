@@ -17,49 +17,26 @@ def plain_name(c: Column | str) -> Column:
     return F.when(name != "", name)
 
 
-def _rarest_pairs(names: DataFrame, frequency: DataFrame) -> DataFrame:
-    """(name, pair) for as many of a name's rarest letter pairs as edits could touch, and one more.
-
-    A name of n characters matches none longer than 5n/4, so it takes n/4
-    edits at most, and each edit touches two pairs.
-    """
-    order = Window.partitionBy("name").orderBy("names", "pair")
-    ranked = _letter_pairs(names).join(frequency, "pair").withColumn("nth", F.row_number().over(order))
-    edits = F.floor(F.length("name") / (EDITS_PER - 1))
-    return ranked.where(F.col("nth") <= 2 * edits + 1).select("name", "pair")
-
-
-def _letter_pairs(names: DataFrame) -> DataFrame:
-    """(name, pair): the different pairs of neighbouring characters, the ends of the name included.
-
-    A pair that occurs again is numbered, so that it counts as another one.
-    """
-    padded = F.concat(F.lit("\n"), "name", F.lit("\n"))
-    at = F.explode(F.sequence(F.lit(1), F.length("name") + 1))
-    pairs = names.select("name", padded.alias("padded"), at.alias("at")).select("name", F.expr("substr(padded, at, 2)").alias("pair"), "at")
-    again = F.row_number().over(Window.partitionBy("name", "pair").orderBy("at"))
-    return pairs.select("name", F.concat("pair", again.cast("string")).alias("pair"))
-
-
 def similar_names(left: DataFrame, right: DataFrame) -> DataFrame:
     """(left, right, similarity): every two of the distinct names in column ``name`` that are similar enough.
 
     Similarity is 1 minus the edit distance over the longer name's length; 0.8
-    is enough.  Two such names share one of their rarest letter pairs, so only
-    names that do are compared, and none is missed.
+    is enough.  Fund names share most of their words, so an index of their
+    parts rules out few; each two names are compared once, evenly dealt over
+    the tasks, and a comparison stops where the names differ too much.
     """
-    frequency = _letter_pairs(left.union(right)).groupBy("pair").agg(F.count("*").alias("names"))
-    keys = lambda names, side: _rarest_pairs(names, frequency).withColumnRenamed("name", side)
+    parts = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = right.select(F.col("name").alias("right"), F.pmod(F.xxhash64("name"), F.lit(parts)).cast("int").alias("part"))
+    copies = left.select(F.col("name").alias("left"), F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"))
     longer, shorter = F.greatest(F.length("left"), F.length("right")), F.least(F.length("left"), F.length("right"))
-    edits = F.levenshtein("left", "right")
+    most = F.floor(longer / EDITS_PER).cast("int")
     return (
-        keys(left, "left")
-        .join(keys(right, "right"), "pair")
-        .where((longer - shorter) * EDITS_PER <= longer)
-        .select("left", "right")
-        .distinct()
-        .withColumn("edits", edits)
-        .where(F.col("edits") * EDITS_PER <= longer)
+        dealt.repartition(parts, "part")
+        .join(copies.repartition(parts, "part"), "part")
+        .where(longer - shorter <= most)
+        # -1 stands for more edits than allowed.
+        .withColumn("edits", F.call_function("levenshtein", F.col("left"), F.col("right"), most))
+        .where("edits >= 0")
         .select("left", "right", (1 - F.col("edits") / longer).alias("similarity"))
     )
 
@@ -78,7 +55,10 @@ def unknown_fund_matches(performance: DataFrame, master: DataFrame) -> DataFrame
         .distinct()
     )
     funds = master.select("amfi_code", plain_name("scheme_name").alias("name")).where("name IS NOT NULL")
-    pairs = similar_names(unknown.select(F.col("unknown_name").alias("name")).distinct(), funds.select("name").distinct())
+    wanted, names = unknown.select(F.col("unknown_name").alias("name")).distinct(), funds.select("name").distinct()
+    # Nothing comes closer than the same name, so only names that no fund has are compared.
+    same = wanted.join(names, "name", "left_semi").select(F.col("name").alias("left"), F.col("name").alias("right"), F.lit(1.0).alias("similarity"))
+    pairs = similar_names(wanted.join(names, "name", "left_anti"), names).unionByName(same)
     best = (
         pairs.withColumn("best", F.max("similarity").over(Window.partitionBy("left")))
         .where("similarity = best")

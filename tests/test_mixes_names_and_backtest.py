@@ -132,6 +132,15 @@ def test_names_match_as_when_all_are_compared(spark):
     assert_same_rows(fund_names.unknown_fund_matches(performance, master).collect(), expected)
 
 
+def test_names_are_compared_in_many_tasks(spark):
+    frame = lambda names: spark.createDataFrame([(n,) for n in names], "name string")
+    known = [f"made-up fund number {i}" for i in range(200)]
+    found = fund_names.similar_names(frame(["made-up fund numbre 7"]), frame(known))
+    assert found.rdd.getNumPartitions() >= int(spark.conf.get("spark.sql.shuffle.partitions"))
+    expected = {n for n in known if edits("made-up fund numbre 7", n) * 5 <= max(21, len(n))}
+    assert {r.right for r in found.collect()} == expected and found.count() == len(expected)
+
+
 def test_past_scores_ignore_what_came_later(spark):
     draw = random.Random(4)
     master = spark.createDataFrame(
