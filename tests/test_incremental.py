@@ -147,3 +147,11 @@ def test_fund_master_merge_in_line_order_equals_batch_cleaner(spark, scratch):
         upsert.merge_fund_master_batch(spark, batch, dim)
     got = upsert.read_fund_dimension(spark, dim).collect()
     assert_same_rows(got, C.clean_fund_master(raw).collect())
+
+
+def test_stored_rows_take_no_lookup_to_count_them(spark):
+    key = "spark.sql.streaming.stateStore.providerClass"
+    spark.conf.unset(key)
+    transactions.use_rocksdb_state(spark)
+    assert spark.conf.get(key).endswith("RocksDBStateStoreProvider")
+    assert spark.conf.get("spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows") == "false"
