@@ -14,7 +14,7 @@ follows from its rank among the pieces of its length.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cache
 
@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from fundlytics.llm.frames import stored, texts
 from fundlytics.llm.tokenizing import definition_of, tokenizer_of
@@ -31,6 +32,10 @@ SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
 # Words whose ids a Python worker remembers before it starts afresh.
 REMEMBERED_WORDS = 1_000_000
+# Bytes of text whose new words are tokenized together.
+TEXT_BYTES = 4_000_000
+# Stands between words that are tokenized as one text.
+MARK = "\x01"
 
 
 @dataclass(frozen=True)
@@ -101,25 +106,56 @@ def _known_words(definition: str) -> dict[bytes, bytes]:
     return {}
 
 
+def ids_of_each(tokenizer: Tokenizer, words: list[bytes]) -> list[bytes]:
+    """The token ids of each word, as packed unsigned 32-bit integers.
+
+    One text of many words takes about half the time of many texts.  The ids
+    are cut at the marks; if there are more marks than were put in, some word
+    holds one, and each word is tokenized by itself.
+    """
+    encode = lambda texts: [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    if not words:
+        return []
+    mark, ids = encode([MARK, f" {MARK} ".join(w.decode("utf-8") for w in words)])
+    packed = np.array(ids, "<u4")
+    cuts = np.flatnonzero(packed == mark[0]) if len(mark) == 1 else ()
+    if len(cuts) != len(words) - 1:
+        return [np.array(found, "<u4").tobytes() for found in encode([w.decode("utf-8") for w in words])]
+    whole, ends = packed.tobytes(), [*(4 * cuts).tolist(), 4 * len(packed)]
+    return [whole[start:end] for start, end in zip([0, *(end + 4 for end in ends)], ends)]
+
+
+def _in_parts(values: Iterable[bytes]) -> Iterator[list[bytes]]:
+    """The values in lists of about TEXT_BYTES."""
+    part, size = [], 0
+    for value in values:
+        part.append(value)
+        size += len(value)
+        if size >= TEXT_BYTES:
+            yield part
+            part, size = [], 0
+    yield part
+
+
 def _ids_of_words(definition: str):
-    """A function from a text's bytes to its token ids as packed unsigned 32-bit integers.
+    """A function from texts as bytes to their token ids as packed unsigned 32-bit integers.
 
     The tokenizer drops white space and never merges across it, so each word
     can be tokenized once and remembered.
     """
     tokenizer, known = tokenizer_of(definition), _known_words(definition)
 
-    def ids(values: list[bytes]) -> Iterator[bytes]:
-        for value in values:
-            words = value.split()
-            new = list({w for w in words if w not in known})
-            if new:
-                if len(known) > REMEMBERED_WORDS:
-                    known.clear()
-                    new = list(set(words))
-                found = tokenizer.encode_batch_fast([w.decode("utf-8") for w in new], add_special_tokens=False)
-                known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, found))
-            yield b"".join(map(known.__getitem__, words))
+    def ids(values: Iterable[bytes]) -> Iterator[bytes]:
+        for part in _in_parts(values):
+            texts_words = [value.split() for value in part]
+            met = set().union(*texts_words)
+            new = list(met.difference(known))
+            if new and len(known) > REMEMBERED_WORDS:
+                known.clear()
+                new = list(met)
+            known.update(zip(new, ids_of_each(tokenizer, new)))
+            for words in texts_words:
+                yield b"".join(map(known.__getitem__, words))
 
     return ids
 
