@@ -122,7 +122,8 @@ def learn_ranking(docs: DataFrame, labels: DataFrame) -> Ranking:
     has some of both kinds.  Without documents of both kinds all weights are 0.
     """
     known = labels.where("quality IN (0, 1) AND doc_id IS NOT NULL").select("doc_id", F.col("quality").alias("y"))
-    rows = cut_lineage(features(docs.join(known.select("doc_id"), "doc_id", "left_semi")).join(known, "doc_id"))
+    # The features of all documents take far less room in a shuffle than the texts of the labelled ones.
+    rows = cut_lineage(features(docs).join(known, "doc_id"))
     good, poor = rows.agg(F.count_if(F.col("y") == 1), F.count_if(F.col("y") == 0)).first()
     if not good or not poor:
         return Ranking((0.0,) * len(FEATURES), 0.0)
