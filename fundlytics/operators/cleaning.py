@@ -33,8 +33,8 @@ from fundlytics.functions import (
 )
 from fundlytics.schemas import PERFORMANCE_TEXT_METRICS, column_names, CLEAN_DDL
 
-# Whole rows that one task groups.
-ROWS_PER_TASK = 2_000_000
+# Whole rows that one task groups; it can then also sort them for writing without spilling.
+ROWS_PER_TASK = 1_000_000
 
 
 # --------------------------------------------------------------------------

@@ -17,6 +17,7 @@ from pyspark.sql.types import DoubleType, FloatType, IntegerType, LongType, Stri
 
 from fundlytics.config import PIVOT_INDICES
 from fundlytics.functions import nan_to_null, round_half_even, safe_div
+from fundlytics.functions.lineage import cut_lineage
 from fundlytics.functions.quantiles import layout_quantiles, value_layout, weighted_moments
 
 NUMERIC_TYPES = (DoubleType, FloatType, IntegerType, LongType)
@@ -102,6 +103,17 @@ def duplicate_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     return _union_all(frames)
 
 
+def possible_repeats(df: DataFrame) -> DataFrame:
+    """The rows of a stored table whose hash occurs more than once, so all rows that repeat another.
+
+    The table is read twice, but only hashes are shuffled.  They are stored
+    first: when few repeat, Spark then broadcasts them to the rows.
+    """
+    hashed = df.withColumn("_hash", F.xxhash64(*df.columns))
+    repeated = hashed.groupBy("_hash").count().where("count > 1").select("_hash")
+    return hashed.join(cut_lineage(repeated), "_hash", "left_semi").select(*df.columns)
+
+
 def _numeric_long(name: str, df: DataFrame) -> DataFrame | None:
     cols = numeric_columns(df)
     if not cols:

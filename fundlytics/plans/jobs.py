@@ -184,7 +184,7 @@ def eda_outputs(data: FundData) -> dict[str, DataFrame]:
     return {
         "table_shapes": E.table_shapes(tables),
         "null_counts": E.null_counts(tables),
-        "duplicate_counts": E.duplicate_counts(tables),
+        "duplicate_counts": E.duplicate_counts({name: E.possible_repeats(df) for name, df in tables.items()}),
         "numeric_summary": E.numeric_summary(tables),
         "categorical_summary": E.categorical_summary(tables),
         "value_counts": E.value_counts(data.fund_master, ["fund_house", "category", "sub_category", "risk_category"]),

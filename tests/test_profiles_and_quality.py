@@ -37,6 +37,21 @@ def test_null_and_duplicate_counts_match_pandas(spark, odd):
         assert dups[name] == int(p.astype(object).where(p.notna(), "<null>").duplicated().sum()), name
 
 
+def test_only_rows_whose_hash_repeats_are_compared(spark, scratch):
+    rows = [(f"i{i}", None, float(i)) for i in range(200)]
+    rows += [("a", None, 0.0), ("a", None, -0.0), (None, "a", 0.0), ("b", "b", None), ("b", "b", None), ("b", "b", None)]
+    path = f"{scratch}/rows"
+    spark.createDataFrame(rows, "x STRING, y STRING, z DOUBLE").write.parquet(path)
+    stored = spark.read.parquet(path)
+    suspects = E.possible_repeats(stored)
+    assert suspects.columns == stored.columns
+    assert {r.x for r in suspects.collect()} <= {"a", "b", None}
+    assert [r.duplicate_rows for r in E.duplicate_counts({"t": suspects}).collect()] == [3]
+    assert E.duplicate_counts({"t": stored}).collect() == E.duplicate_counts({"t": suspects}).collect()
+    none = E.possible_repeats(stored.where("x LIKE 'i%'"))
+    assert [r.duplicate_rows for r in E.duplicate_counts({"t": none}).collect()] == [0]
+
+
 def test_numeric_summary_matches_pandas(spark, odd):
     tables = {k: odd.cleaned(k) for k in ("scheme_performance", "portfolio_holdings", "monthly_sip_inflows")}
     got = {(r.table_name, r.column_name): r for r in E.numeric_summary(tables).collect()}

@@ -40,3 +40,8 @@ def test_whole_rows_are_dealt_out_before_they_are_grouped(spark):
     plan = many._jdf.queryExecution().sparkPlan().toString()
     assert plan.index("RepartitionBy" if "RepartitionBy" in plan else "Exchange") > plan.rindex("HashAggregate")
     assert sorted(map(str, many.collect())) == sorted(map(str, df.distinct().collect()))
+
+
+def test_a_task_groups_a_million_whole_rows_at_most(spark):
+    df = spark.createDataFrame([("a", 1)], "who STRING, fund BIGINT")
+    assert dedup_exact(df, 40_000_000).rdd.getNumPartitions() == 40
