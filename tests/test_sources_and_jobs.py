@@ -39,6 +39,20 @@ def test_csv_ingest_keeps_text_and_file_order(spark, scratch):
     assert rows[3].date is None and rows[3].num_schemes is None
 
 
+def test_csv_rows_are_numbered_without_a_shuffle(spark, scratch):
+    path = os.path.join(scratch, "aum.csv")
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write(CSV_TEXT)
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    try:
+        plan = read_csv_table(spark, path, "aum_by_fund_house")._jdf.queryExecution().sparkPlan().toString()
+    finally:
+        spark.conf.set(key, before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_csv_round_trip_of_a_raw_table(spark, scratch):
     raw = FundData(spark, data_dir("odd")).raw("fund_master")
     landing = os.path.join(scratch, "fund_master")
