@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pytest
 
 from fundlytics.functions.quantiles import exact_quantiles
-from fundlytics.operators.cleaning import ROWS_PER_TASK, dedup_exact
+from fundlytics.operators import cleaning
+from fundlytics.operators.cleaning import PARTS_PER_SHUFFLE, ROWS_PER_TASK, dedup_exact
 from fundlytics.operators.quality import repeat_copies
+from fundlytics.plans import eda
+from tests.conftest import data_dir
 
 
 def test_exact_quantiles_with_a_hot_value(spark):
@@ -45,3 +50,24 @@ def test_whole_rows_are_dealt_out_before_they_are_grouped(spark):
 def test_a_task_groups_a_million_whole_rows_at_most(spark):
     df = spark.createDataFrame([("a", 1)], "who STRING, fund BIGINT")
     assert dedup_exact(df, 40_000_000).rdd.getNumPartitions() == 40
+
+
+def test_many_whole_rows_are_dealt_out_in_several_passes(spark):
+    rows = [(f"i{i % 50}", i % 50, None if i % 3 else -0.0 if i % 2 else 0.0) for i in range(600)]
+    df = spark.createDataFrame(rows + [(None, None, None)] * 2, "who STRING, fund BIGINT, amount DOUBLE")
+    found = dedup_exact(df, 2 * PARTS_PER_SHUFFLE * ROWS_PER_TASK)
+    assert found.rdd.getNumPartitions() == 2 * PARTS_PER_SHUFFLE + 1
+    # No shuffle has so many partitions that a task sorts its rows in memory to deal them out.
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    dealt = [int(n) for n in re.findall(r"Exchange hashpartitioning\(.*?, (\d+)\)", plan)]
+    assert set(dealt) == {PARTS_PER_SHUFFLE, PARTS_PER_SHUFFLE + 1} and max(dealt) <= 200
+    assert sorted(map(str, found.collect())) == sorted(map(str, df.distinct().collect()))
+
+
+@pytest.mark.parametrize("report", [eda.transaction_type_share])
+def test_reports_are_the_same_whatever_passes_deal_out_the_transactions(spark, monkeypatch, report):
+    rows = lambda: sorted(map(str, report(spark, data_dir("sf0.001")).collect()))
+    at_once = rows()
+    monkeypatch.setattr(cleaning, "ROWS_PER_TASK", 500)
+    monkeypatch.setattr(cleaning, "PARTS_PER_SHUFFLE", 5)
+    assert rows() == at_once
