@@ -11,7 +11,7 @@ from fundlytics.functions.quantiles import exact_quantiles
 from fundlytics.operators import cleaning
 from fundlytics.operators.cleaning import PARTS_PER_SHUFFLE, ROWS_PER_TASK, dedup_exact
 from fundlytics.operators.quality import repeat_copies
-from fundlytics.plans import eda
+from fundlytics.plans import eda, reports
 from tests.conftest import data_dir
 
 
@@ -64,7 +64,13 @@ def test_many_whole_rows_are_dealt_out_in_several_passes(spark):
     assert sorted(map(str, found.collect())) == sorted(map(str, df.distinct().collect()))
 
 
-@pytest.mark.parametrize("report", [eda.transaction_type_share])
+@pytest.mark.parametrize(
+    "report",
+    [
+        eda.transaction_type_share,
+        reports.transaction_type_split,
+    ],
+)
 def test_reports_are_the_same_whatever_passes_deal_out_the_transactions(spark, monkeypatch, report):
     rows = lambda: sorted(map(str, report(spark, data_dir("sf0.001")).collect()))
     at_once = rows()
