@@ -11,7 +11,7 @@ from fundlytics.functions.quantiles import exact_quantiles
 from fundlytics.operators import cleaning
 from fundlytics.operators.cleaning import PARTS_PER_SHUFFLE, ROWS_PER_TASK, dedup_exact
 from fundlytics.operators.quality import repeat_copies
-from fundlytics.plans import eda, reports
+from fundlytics.plans import advanced, eda, reports
 from tests.conftest import data_dir
 
 
@@ -70,6 +70,7 @@ def test_many_whole_rows_are_dealt_out_in_several_passes(spark):
         eda.transaction_type_share,
         reports.transaction_type_split,
         reports.transactions_by_state,
+        advanced.fund_flow_trend,
     ],
 )
 def test_reports_are_the_same_whatever_passes_deal_out_the_transactions(spark, monkeypatch, report):
