@@ -71,6 +71,7 @@ def test_many_whole_rows_are_dealt_out_in_several_passes(spark):
         reports.transaction_type_split,
         reports.transactions_by_state,
         advanced.fund_flow_trend,
+        eda.categorical_summary,
     ],
 )
 def test_reports_are_the_same_whatever_passes_deal_out_the_transactions(spark, monkeypatch, report):
