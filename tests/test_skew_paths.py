@@ -76,6 +76,7 @@ def test_many_whole_rows_are_dealt_out_in_several_passes(spark):
         advanced.sip_lapse_by_cohort,
         advanced.investor_cohorts,
         advanced.fund_house_flows,
+        reports.avg_sip_by_age_group,
     ],
 )
 def test_reports_are_the_same_whatever_passes_deal_out_the_transactions(spark, monkeypatch, report):
